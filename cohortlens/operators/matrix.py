@@ -53,9 +53,16 @@ class CourseMatrix:
     def feature_names(self, include_label: bool = False) -> list[str]:
         return [n for n, _ in self.flat_features(include_label)]
 
-    def flatten(self, include_label: bool = True) -> DataFrame:
-        """Key plus one double column per feature, map entries spread out."""
-        return self.df.select(self.key, *[e.alias(n) for n, e in self.flat_features(include_label)])
+    def flatten(self, include_label: bool = True, positional: bool = False) -> DataFrame:
+        """Key plus one double column per feature, map entries spread out.
+
+        Category values may differ only in case ('a' and 'A'), which Spark's
+        default case-insensitive resolution would confuse; ``positional``
+        names the columns ``_f0, _f1, ...`` in ``feature_names`` order instead.
+        """
+        flat = self.flat_features(include_label)
+        return self.df.select(self.key, *[e.alias(f"_f{i}" if positional else n)
+                                          for i, (n, e) in enumerate(flat)])
 
     def with_df(self, df: DataFrame) -> "CourseMatrix":
         return CourseMatrix(df, self.key, self.label, dict(self.maps))
