@@ -11,13 +11,16 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.parsing import normalize_code, parse_number
 from cohortlens.operators.dedup import latest_version
+from cohortlens.session import run_dir
 from cohortlens.sources.tables import (RATING_COLUMNS, RESPONDENT_TABLES, SCORE_COLUMNS,
-                                       SOCIOECONOMIC_COLUMNS, read_table, select_by_prefix)
+                                       SOCIOECONOMIC_COLUMNS, check_columns, read_table,
+                                       select_by_prefix)
 
 KEY = "co_curso"
 
@@ -259,3 +262,39 @@ def respondent_rows_reasons(table: str, df: DataFrame) -> Column:
 
 def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds, F.lit(False))
+
+
+def ingest_respondent_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Validate the four respondent tables and split off rows that break the rules.
+
+    Each table is read with its declared schema (a missing column fails the
+    job). Good rows are written unchanged to ``<out_dir>/good/<table>``; bad
+    rows go to ``<out_dir>/quarantine/<table>`` with ``table_name`` and their
+    ``reasons``. The returned counts are read from the written tables, so
+    they describe exactly what was stored.
+    """
+    for table in RESPONDENT_TABLES:
+        check_columns(spark, data_dir, table)
+        df = read_table(spark, data_dir, table)
+        tagged = df.withColumn("_reasons", respondent_rows_reasons(table, df)) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        tagged.where(F.size("_reasons") == 0).drop("_reasons") \
+            .write.mode("overwrite").parquet(f"{out_dir}/good/{table}")
+        tagged.where(F.size("_reasons") > 0) \
+            .select(F.lit(table).alias("table_name"), *df.columns, F.col("_reasons").alias("reasons")) \
+            .write.mode("overwrite").parquet(f"{out_dir}/quarantine/{table}")
+        tagged.unpersist()
+    parts = []
+    for table in RESPONDENT_TABLES:
+        good = spark.read.parquet(f"{out_dir}/good/{table}").agg(F.count(F.lit(1)).alias("n_rows"))
+        parts.append(good.select(F.lit(table).alias("table_name"), F.lit("good").alias("reason"),
+                                 "n_rows"))
+        bad = spark.read.parquet(f"{out_dir}/quarantine/{table}")
+        parts.append(bad.select("table_name", F.explode("reasons").alias("reason"))
+                     .groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("n_rows")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def respondent_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts per table and reason after validating the respondent tables."""
+    return ingest_respondent_tables(spark, data_dir, run_dir(spark, "respondent_table_ingest"))
