@@ -151,7 +151,8 @@ def orphan_course_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = read_table(spark, data_dir, "course_catalog").select(KEY)
     parts = [_course_counts(read_table(spark, data_dir, t).select(KEY))
              .select(F.lit(t).alias("table_name"), KEY, "n_rows") for t in RESPONDENT_TABLES]
-    return reduce(DataFrame.unionByName, parts).join(catalog, KEY, "left_anti")
+    orphans = reduce(DataFrame.unionByName, parts).join(catalog, KEY, "left_anti")
+    return orphans.select("table_name", KEY, "n_rows")
 
 
 def course_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
