@@ -24,6 +24,8 @@ from cohortlens.plans.quality import answer_frequencies
 log = logging.getLogger(__name__)
 
 METRIC_SCHEMA = "model string, metric string, value double"
+IMPORTANCE_SCHEMA = "feature string, importance double, rank int"
+PREDICTION_SCHEMA = "co_curso long, nt_ger double, prediction double"
 
 
 @dataclass
@@ -52,7 +54,7 @@ def importance_frame(spark: SparkSession, names: list[str], model) -> DataFrame:
     values = model.featureImportances.toArray().tolist()
     pairs = sorted(zip(names, values), key=lambda p: (-p[1], p[0]))
     rows = [(n, float(v), i + 1) for i, (n, v) in enumerate(pairs)]
-    return spark.createDataFrame(rows, "feature string, importance double, rank int")
+    return spark.createDataFrame(rows, IMPORTANCE_SCHEMA)
 
 
 def compare_models(matrix: CourseMatrix, seed: int = 42, test_fraction: float = 0.2,
@@ -66,6 +68,14 @@ def compare_models(matrix: CourseMatrix, seed: int = 42, test_fraction: float =
     train = data.where(~F.col("is_test"))
     names = matrix.feature_names()
     rows = []
+    if n_train == 0:
+        empty = spark.createDataFrame([], f"{matrix.key} long, {matrix.label} double, prediction double")
+        for model_name in ("linear", "forest"):
+            rows += [(model_name, "n_train", 0.0), (model_name, "n_test", float(n_test)),
+                     (model_name, "r2", None), (model_name, "rmse", None)]
+        return ModelComparison(matrix, spark.createDataFrame(rows, METRIC_SCHEMA),
+                               spark.createDataFrame([], IMPORTANCE_SCHEMA), empty, empty,
+                               profiles or {})
     linear = fit_linear(train)
     forest = fit_forest(train, max_depth=max_depth, seed=seed)
     preds = {"linear": _predictions(linear, data, matrix.key, matrix.label),
@@ -132,6 +142,8 @@ def _fitted(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
     matrix = load_core_matrix(spark, data_dir)
     data = _design(matrix, 42, 0.2)
     train = data.where(~F.col("is_test"))
+    if train.isEmpty():
+        return spark.createDataFrame([], PREDICTION_SCHEMA)
     model = fit_linear(train) if which == "linear" else fit_forest(train)
     return _predictions(model, data, matrix.key, matrix.label)
 
@@ -155,16 +167,21 @@ def feature_importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importances of every core feature, ranked."""
     matrix = load_core_matrix(spark, data_dir)
     data = _design(matrix, 42, 0.2)
-    model = fit_forest(data.where(~F.col("is_test")))
-    return importance_frame(spark, matrix.feature_names(), model)
+    train = data.where(~F.col("is_test"))
+    if train.isEmpty():
+        return spark.createDataFrame([], IMPORTANCE_SCHEMA)
+    return importance_frame(spark, matrix.feature_names(), fit_forest(train))
 
 
 def top15_importances_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 wide-matrix features with the largest forest importance."""
     matrix = load_wide_matrix(spark, data_dir)
     data = _design(matrix, 42, 0.2)
-    model = fit_forest(data.where(~F.col("is_test")))
-    return importance_frame(spark, matrix.feature_names(), model).where(F.col("rank") <= 15)
+    train = data.where(~F.col("is_test"))
+    if train.isEmpty():
+        return spark.createDataFrame([], IMPORTANCE_SCHEMA)
+    ranked = importance_frame(spark, matrix.feature_names(), fit_forest(train))
+    return ranked.where(F.col("rank") <= 15)
 
 
 def effort_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
