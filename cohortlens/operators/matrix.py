@@ -8,6 +8,7 @@ profiles can flatten the entries into ``<prefix>_<category>`` features.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -86,3 +87,27 @@ def fill_zero(matrix: CourseMatrix) -> CourseMatrix:
         else:
             cols.append(F.coalesce(F.col(c), F.lit(0.0)).alias(c))
     return matrix.with_df(matrix.df.select(*cols))
+
+
+TARGET_PARTITION_BYTES = 32 * 1024 * 1024
+
+
+def sized_for_iteration(df: DataFrame, n_rows: int, n_values: int,
+                        target_bytes: int = TARGET_PARTITION_BYTES,
+                        min_partitions: int = 1) -> DataFrame:
+    """Repartition a persisted-to-be frame for iterative model fitting.
+
+    Iterative fits (k-means, trees) launch one job per iteration, so on a
+    small course matrix the per-task overhead dominates; on a large one the
+    work must spread. The partition count follows the estimated size:
+    ``n_rows`` rows of ``n_values`` doubles, about ``target_bytes`` each,
+    and never fewer than ``min_partitions``.
+    """
+    estimate = n_rows * (8 * n_values + 64)
+    parts = max(min_partitions, math.ceil(estimate / target_bytes))
+    current = df.rdd.getNumPartitions()
+    if parts < current:
+        return df.coalesce(parts)
+    if parts > current:
+        return df.repartition(parts)
+    return df

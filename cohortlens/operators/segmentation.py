@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.matrix import CourseMatrix
+from cohortlens.operators.matrix import CourseMatrix, sized_for_iteration
 
 
 def _stats(matrix: CourseMatrix) -> dict[str, tuple[float, float]]:
@@ -130,3 +130,16 @@ def project(projection: Projection, vectors: DataFrame, names: list[str]) -> lis
 
 def persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def fit_vectors(matrix: CourseMatrix) -> DataFrame:
+    """Persisted feature vectors, partitioned for iterative fitting."""
+    vectors = persisted(feature_vectors(matrix))
+    n = vectors.count()
+    sized = sized_for_iteration(vectors, n, len(matrix.feature_names(include_label=True)))
+    if sized is vectors:
+        return vectors
+    out = persisted(sized)
+    out.count()
+    vectors.unpersist()
+    return out

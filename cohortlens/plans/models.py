@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators.matrix import CourseMatrix
+from cohortlens.operators.matrix import CourseMatrix, sized_for_iteration
 from cohortlens.operators.regression import (bootstrap_band, exact_split, fit_forest, fit_linear,
                                              regression_metrics, split_sizes, trend_line,
                                              with_features)
@@ -39,8 +39,22 @@ class ModelComparison:
 
 
 def _design(matrix: CourseMatrix, seed: int, test_fraction: float) -> DataFrame:
-    data = with_features(matrix)
-    return exact_split(data, matrix.key, seed, test_fraction).persist(StorageLevel.MEMORY_AND_DISK)
+    """Feature vectors with the split, persisted for both fits.
+
+    Tree building is compute-bound per level, so the design keeps at least
+    one partition per core (more when the matrix is large).
+    """
+    data = exact_split(with_features(matrix), matrix.key, seed, test_fraction)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    n = data.count()
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    sized = sized_for_iteration(data, n, len(matrix.feature_names()) + 1, min_partitions=cores)
+    if sized is data:
+        return data
+    out = sized.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    data.unpersist()
+    return out
 
 
 def _predictions(model, data: DataFrame, key: str, label: str) -> DataFrame:

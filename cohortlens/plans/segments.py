@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.formatting import cluster_name, format_percent, round_half_even
 from cohortlens.operators.matrix import CourseMatrix
-from cohortlens.operators.segmentation import (best_kmeans, feature_vectors, fit_pca,
+from cohortlens.operators.segmentation import (best_kmeans, fit_pca, fit_vectors,
                                                numbered_clusters, persisted, project,
                                                standardize)
 from cohortlens.plans.features import load_segmentation_matrix
@@ -76,7 +76,7 @@ def segment_courses(matrix: CourseMatrix, k: int = 3, seed: int = 42, starts: in
     spark = matrix.df.sparkSession
     base = matrix.with_df(persisted(matrix.df))
     std = standardize(base)
-    vectors = persisted(feature_vectors(std))
+    vectors = fit_vectors(std)
     clustering = best_kmeans(vectors, k, seed, starts)
     projection = fit_pca(vectors, 2)
     scored = persisted(projection.model.transform(clustering.model.transform(vectors)))
@@ -91,7 +91,7 @@ def segment_courses(matrix: CourseMatrix, k: int = 3, seed: int = 42, starts: in
 
 
 def _kmeans_labels(std: CourseMatrix, k: int, seed: int = 42) -> DataFrame:
-    vectors = persisted(feature_vectors(std))
+    vectors = fit_vectors(std)
     clustering = best_kmeans(vectors, k, seed)
     assigned = clustering.model.transform(vectors)
     cluster = numbered_clusters(assigned, KEY)
@@ -131,7 +131,7 @@ def cluster_profile_transposed(spark: SparkSession, data_dir: str, k: int = 3) -
 def pca_course_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of each course on the first two principal components."""
     std = standardize(load_segmentation_matrix(spark, data_dir))
-    vectors = persisted(feature_vectors(std))
+    vectors = fit_vectors(std)
     projection = fit_pca(vectors, 2)
     scored = projection.model.transform(vectors)
     return scored.select(KEY, *project(projection, scored, ["pc1", "pc2"]))
@@ -140,7 +140,7 @@ def pca_course_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of variance explained by the first two components, with display text."""
     std = standardize(load_segmentation_matrix(spark, data_dir))
-    projection = fit_pca(persisted(feature_vectors(std)), 2)
+    projection = fit_pca(fit_vectors(std), 2)
     return explained_variance_frame(spark, projection.explained)
 
 
@@ -152,6 +152,6 @@ def course_segments(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame
 def kmeans_cost_by_k(spark: SparkSession, data_dir: str, ks: range = range(2, 9)) -> DataFrame:
     """Within-cluster sum of squares of the best partition for each k."""
     std = standardize(load_segmentation_matrix(spark, data_dir))
-    vectors = persisted(feature_vectors(std))
+    vectors = fit_vectors(std)
     rows = [(k, float(best_kmeans(vectors, k).cost)) for k in ks]
     return spark.createDataFrame(rows, "k int, cost double")
