@@ -15,6 +15,7 @@ from cohortlens.functions.parsing import strip_space
 from cohortlens.operators.clean import valid_score
 from cohortlens.session import run_dir
 from cohortlens.sources.tables import RATING_COLUMNS
+from cohortlens.streaming.incremental import run_incremental
 from cohortlens.streaming.sink import read_current, run_update_stream, stream_table
 
 KEY = "co_curso"
@@ -100,3 +101,8 @@ def streaming_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exam rows per load day from a stream, days after the load window flagged."""
     sink, cp = _dirs(spark, "streaming_late_arrivals")
     return run_late_arrivals(spark, data_dir, sink, cp, file_glob="exam_scores.parquet")
+
+
+def incremental_course_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core course matrix kept current window by window of load time."""
+    return run_incremental(spark, data_dir, run_dir(spark, "incremental_course_features"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,8 +55,10 @@ def read_current(spark: SparkSession, sink_dir: str, keys: list[str], schema: st
     """The latest row of every key across all written batches."""
     try:
         df = spark.read.parquet(sink_dir)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
     others = [c for c in df.columns if c not in keys and c != "batch_id"]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_r"))
     return latest.select(*keys, *[F.col("_r")[c].alias(c) for c in others])

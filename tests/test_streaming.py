@@ -47,3 +47,19 @@ def test_answer_counts_and_late_days(spark, mid_dir, tmp_path):
     got = {r["load_day"]: r["n_rows"] for r in days.collect()}
     assert got == want
     assert all(r["is_late"] == (r["load_day"].isoformat() >= "2022-03-01") for r in days.collect())
+
+
+def test_incremental_matrix_resumes_and_matches_batch(spark, mid_dir, tmp_path):
+    from cohortlens.plans.features import course_features_core
+    from cohortlens.streaming.incremental import run_incremental
+    store = str(tmp_path / "store")
+    run_incremental(spark, mid_dir, store, max_windows=2).count()
+    got = {r["co_curso"]: r for r in run_incremental(spark, mid_dir, store).collect()}
+    want = {r["co_curso"]: r for r in course_features_core(spark, mid_dir).collect()}
+    assert set(got) == set(want)
+    for k, row in want.items():
+        g = got[k]
+        for c in ("nt_ger", "qe_i63", "qe_i57", "qe_i23_ordinal"):
+            assert abs(g[c] - row[c]) < 1e-9
+        assert g["qe_i15_shares"].keys() == row["qe_i15_shares"].keys()
+        assert all(abs(g["qe_i15_shares"][x] - v) < 1e-9 for x, v in row["qe_i15_shares"].items())
