@@ -99,28 +99,47 @@ def codebook_answer_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dirty_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per answer and score column: NULL, clean, dirty and still-dirty counts."""
+    """Per answer and score column: NULL, clean, dirty and still-dirty counts.
+
+    Raw values are first counted per (column, value) with a map-side combined
+    hash aggregation; only those distinct values, whose number is bounded by
+    the code lists and their dirty variants rather than by the row count, are
+    parsed and looked up in the code lists before the counts are summed per
+    column. The code lists form a small table of fixed size, so it is
+    broadcast.
+    """
     parts = []
     for table in RESPONDENT_TABLES:
         coded = CODED_COLUMNS.get(table, {})
         numbers = NUMBER_COLUMNS.get(table, [])
         columns = numbers + list(coded)
         df = read_table(spark, data_dir, table)
-        long = _long(df, [], columns)
-        code_map = F.create_map(*[x for c, codes in coded.items()
-                                  for x in (F.lit(c), F.array(*[F.lit(v) for v in codes]))])
-        codes = F.try_element_at(code_map, F.col("column_name")) if coded else F.lit(None)
+        values = (_long(df, [], columns).groupBy("column_name", "value")
+                  .agg(F.count(F.lit(1)).alias("n")))
+        listed = spark.createDataFrame(
+            [(c, code) for c, codes in coded.items() for code in codes],
+            "column_name string, code string")
+        raw_hit = listed.select("column_name", F.col("code").alias("value"),
+                                F.lit(True).alias("raw_listed"))
+        norm_hit = listed.select("column_name", F.col("code").alias("norm"),
+                                 F.lit(True).alias("norm_listed"))
+        looked_up = (values.withColumn("norm", normalize_code("value"))
+                     .join(F.broadcast(raw_hit), ["column_name", "value"], "left")
+                     .join(F.broadcast(norm_hit), ["column_name", "norm"], "left"))
         v = F.col("value")
         is_number = F.col("column_name").isin(numbers) if numbers else F.lit(False)
-        clean = F.when(is_number, parse_number(v).isNotNull()).otherwise(
-            F.coalesce(F.array_contains(codes, v), F.lit(False)))
-        clean_after = F.when(is_number, parse_number(v).isNotNull()).otherwise(
-            F.coalesce(F.array_contains(codes, normalize_code(v)), F.lit(False)))
-        parts.append(long.groupBy("column_name").agg(
-            F.count_if(v.isNull()).alias("n_null"),
-            F.count_if(v.isNotNull() & clean).alias("n_clean"),
-            F.count_if(v.isNotNull() & ~clean).alias("n_dirty"),
-            F.count_if(v.isNotNull() & ~clean_after).alias("n_dirty_after_normalising"),
+        parses = parse_number(v).isNotNull()
+        clean = F.when(is_number, parses).otherwise(F.coalesce("raw_listed", F.lit(False)))
+        clean_after = F.when(is_number, parses).otherwise(F.coalesce("norm_listed", F.lit(False)))
+
+        def total(cond: Column) -> Column:
+            return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("long")
+
+        parts.append(looked_up.groupBy("column_name").agg(
+            total(v.isNull()).alias("n_null"),
+            total(v.isNotNull() & clean).alias("n_clean"),
+            total(v.isNotNull() & ~clean).alias("n_dirty"),
+            total(v.isNotNull() & ~clean_after).alias("n_dirty_after_normalising"),
         ).select(F.lit(table).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
