@@ -81,7 +81,7 @@ def fit_forest(train: DataFrame, num_trees: int = 100, max_depth: int = 10, seed
     return RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=num_trees,
                                  maxDepth=max_depth, maxBins=max_bins, seed=seed,
                                  featureSubsetStrategy="all", subsamplingRate=1.0,
-                                 bootstrap=True).fit(train)
+                                 bootstrap=True, cacheNodeIds=True, maxMemoryInMB=1024).fit(train)
 
 
 # ---------------------------------------------------------------- metrics

@@ -72,22 +72,38 @@ class Clustering:
     seed: int
 
 
-def best_kmeans(vectors: DataFrame, k: int, seed: int = 42, starts: int = 10,
-                max_iter: int = 300, tol: float = 1e-4, parallelism: int = 10) -> Clustering:
-    """The lowest-cost of ``starts`` seeded k-means|| runs (Euclidean).
-
-    The starts are independent, so they are submitted as concurrent Spark
-    jobs (as ``CrossValidator`` does with its ``parallelism``); the winner
-    does not depend on the order in which they finish.
+def best_kmeans_per_k(vectors: DataFrame, ks: list[int], seed: int = 42, starts: int = 10,
+                      max_iter: int = 300, tol: float = 1e-4, parallelism: int = 10
+                      ) -> dict[int, Clustering]:
+    """For each k, the lowest-cost of ``starts`` seeded k-means|| runs (Euclidean).
+
+    Every (k, start) fit is independent, so all of them are submitted as
+    concurrent Spark jobs from one pool (as ``CrossValidator`` does with its
+    ``parallelism``); on a small course matrix each fit is a chain of short
+    jobs, so overlapping them is what keeps the executors busy. The winner
+    per k does not depend on the order in which fits finish: ties in cost go
+    to the smaller seed.
     """
-    def fit(i: int) -> Clustering:
+    def fit(task: tuple[int, int]) -> tuple[int, Clustering]:
+        k, i = task
         model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol, featuresCol="features",
                        predictionCol="raw_cluster").fit(vectors)
-        return Clustering(model, model.summary.trainingCost, seed + i)
+        return k, Clustering(model, model.summary.trainingCost, seed + i)
+
+    tasks = [(k, i) for k in ks for i in range(starts)]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+        fits = list(pool.map(fit, tasks))
+    best: dict[int, Clustering] = {}
+    for k, c in fits:
+        if k not in best or (c.cost, c.seed) < (best[k].cost, best[k].seed):
+            best[k] = c
+    return best
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, starts))) as pool:
-        fits = list(pool.map(fit, range(starts)))
-    return min(fits, key=lambda c: (c.cost, c.seed))
+
+def best_kmeans(vectors: DataFrame, k: int, seed: int = 42, starts: int = 10,
+                max_iter: int = 300, tol: float = 1e-4, parallelism: int = 10) -> Clustering:
+    """The lowest-cost of ``starts`` seeded k-means|| runs, fitted concurrently."""
+    return best_kmeans_per_k(vectors, [k], seed, starts, max_iter, tol, parallelism)[k]
 
 
 def numbered_clusters(assigned: DataFrame, key: str, raw: str = "raw_cluster") -> Column:

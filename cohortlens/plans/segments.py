@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.formatting import cluster_name, format_percent, round_half_even
 from cohortlens.operators.matrix import CourseMatrix
-from cohortlens.operators.segmentation import (best_kmeans, fit_pca, fit_vectors,
+from cohortlens.operators.segmentation import (best_kmeans, best_kmeans_per_k, fit_pca, fit_vectors,
                                                numbered_clusters, persisted, project,
                                                standardize)
 from cohortlens.plans.features import load_segmentation_matrix
@@ -153,5 +153,6 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str, ks: range = range(2, 9)
     """Within-cluster sum of squares of the best partition for each k."""
     std = standardize(load_segmentation_matrix(spark, data_dir))
     vectors = fit_vectors(std)
-    rows = [(k, float(best_kmeans(vectors, k).cost)) for k in ks]
+    best = best_kmeans_per_k(vectors, list(ks))
+    rows = [(k, float(best[k].cost)) for k in ks]
     return spark.createDataFrame(rows, "k int, cost double")
