@@ -34,8 +34,9 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach. Only when the session has none (a local test
-    run) is a fresh local folder created and registered as the checkpoint dir.
+    every executor can reach. Only when a local-mode session has none (a test
+    run) is a fresh local folder created and registered as the checkpoint dir;
+    a cluster session without one is an error.
     """
     sc = spark.sparkContext
     base = sc.getConf().get(_WORK_DIR_CONF, None)
@@ -46,6 +47,8 @@ def work_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     base = tempfile.mkdtemp(prefix="cohortlens-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", base)
     sc.setCheckpointDir(base)
