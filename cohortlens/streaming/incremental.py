@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.parsing import normalize_code, ordinal_code, parse_number
 from cohortlens.operators.clean import no_off_scale, valid_score
-from cohortlens.operators.shares import zero_map
+from cohortlens.operators.shares import discover_domain, zero_map
 from cohortlens.sources.tables import read_table
 
 KEY = "co_curso"
@@ -130,8 +130,7 @@ class IncrementalCoreMatrix:
                  .agg(F.sum("s").alias("s"), F.sum("n").alias("n")))
         stats.write.mode("overwrite").parquet(f"{self.store}/stats/v={version}")
         stats = self.spark.read.parquet(f"{self.store}/stats/v={version}")
-        domain = sorted(r["key"] for r in stats.where(F.col("metric") == "qe_i15")
-                        .select("key").distinct().collect())
+        domain = discover_domain(stats.where(F.col("metric") == "qe_i15"), F.col("key"))
         if done and domain == prev_domain:
             changed = delta.select(KEY).distinct()
             fresh = matrix_from_stats(stats.join(changed, KEY, "left_semi"), domain)
