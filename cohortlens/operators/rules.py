@@ -84,7 +84,8 @@ def grouped_frequent_itemsets(tx: DataFrame, group_cols: list[str], min_support:
                               items_col: str = "items") -> DataFrame:
     """Frequent itemsets mined separately within each group, exactly.
 
-    Support is measured over the group's own transactions. Each transaction
+    Support is measured over the group's own transactions, whose number is
+    kept as ``n_transactions``. Each transaction
     emits all its non-empty subsets plus the empty one (which counts the
     group's transactions); partial aggregation keeps the shuffle to distinct
     (group, itemset) pairs per task.
@@ -95,10 +96,11 @@ def grouped_frequent_itemsets(tx: DataFrame, group_cols: list[str], min_support:
         "m -> filter(items, (x, i) -> ((m >> i) & 1) = 1))")
     exploded = sized.select(*group_cols, F.explode(subsets).alias("items"))
     counts = exploded.groupBy(*group_cols, "items").agg(F.count(F.lit(1)).alias("n_rows"))
-    totals = counts.where(F.size("items") == 0).select(*group_cols, F.col("n_rows").alias("n"))
+    totals = counts.where(F.size("items") == 0).select(
+        *group_cols, F.col("n_rows").alias("n_transactions"))
     joined = counts.where(F.size("items") > 0).join(totals, group_cols)
-    out = _exact_filter(joined, F.col("n"), min_support)
-    return out.select(*group_cols, "items", "length", "n_rows", "support")
+    out = _exact_filter(joined, F.col("n_transactions"), min_support)
+    return out.select(*group_cols, "items", "length", "n_rows", "support", "n_transactions")
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float,

@@ -71,18 +71,41 @@ def rules_records(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return rules
 
 
-def rules_by_area(spark: SparkSession, data_dir: str, min_support: float = 0.25,
-                  min_confidence: float = 0.7) -> DataFrame:
-    """Rules among the three rule questions, mined separately in each subject area."""
+def _area_itemsets_and_rules(spark: SparkSession, data_dir: str, min_support: float,
+                             min_confidence: float) -> tuple[DataFrame, DataFrame]:
     t = Tables(spark, data_dir)
     areas = t.course_catalog.select("co_curso", "co_grupo")
     rows = t.perception_answers.select("co_curso", *RULE_QUESTIONS).join(areas, "co_curso")
     tx = transactions(rows, RULE_QUESTIONS, keep=["co_grupo"])
     itemsets = grouped_frequent_itemsets(tx, ["co_grupo"], min_support)
-    rules = association_rules(itemsets, min_confidence, group_cols=["co_grupo"])
+    return itemsets, association_rules(itemsets, min_confidence, group_cols=["co_grupo"])
+
+
+def rules_by_area(spark: SparkSession, data_dir: str, min_support: float = 0.25,
+                  min_confidence: float = 0.7) -> DataFrame:
+    """Rules among the three rule questions, mined separately in each subject area."""
+    _, rules = _area_itemsets_and_rules(spark, data_dir, min_support, min_confidence)
     return rules.select("co_grupo", "antecedents", "consequents", "support", "confidence", "lift")
 
 
+def area_rules_support_counts(spark: SparkSession, data_dir: str, min_support: float = 0.25,
+                              min_confidence: float = 0.7) -> DataFrame:
+    """Per-area rules with the counts behind their shares.
+
+    Beside each rule of ``rules_by_area`` stand the area's number of complete
+    transactions and the number holding both sides, so rules found in areas
+    with few respondents can be told apart from well-supported ones. The
+    counts come from the same mining aggregation; rules and itemsets are
+    both small, so attaching them is a join of two small tables.
+    """
+    itemsets, rules = _area_itemsets_and_rules(spark, data_dir, min_support, min_confidence)
+    counts = itemsets.select("co_grupo", "items", "n_rows", "n_transactions")
+    union = F.array_sort(F.concat("antecedents", "consequents"))
+    return (rules.withColumn("items", union).join(counts, ["co_grupo", "items"])
+            .select("co_grupo", "antecedents", "consequents", "n_transactions",
+                    F.col("n_rows").alias("n_rule_rows"), "support", "confidence", "lift"))
+
+
 def socioeconomic_rules(spark: SparkSession, data_dir: str, min_support: float = 0.2,
                         min_confidence: float = 0.6) -> DataFrame:
     """Rules among socio-economic answers and the admission route per respondent."""
