@@ -214,16 +214,26 @@ def deduplicated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_version(df, "resp_id", "loaded_at")
 
 
+def strict_cast(column: str, to: str) -> Column:
+    """``column`` cast to ``to``; a non-NULL value that does not cast raises an error."""
+    tried = F.col(column).try_cast(to)
+    bad = F.col(column).isNotNull() & tried.isNull()
+    message = F.concat(F.lit(f"cannot cast {column} value '"),
+                       F.col(column).cast("string"), F.lit(f"' to {to}"))
+    return F.when(bad, F.raise_error(message).cast(to)).otherwise(tried)
+
+
 def typed_scan(spark: SparkSession, data_dir: str, types: dict[str, str] | None = None,
                table: str = "exam_scores") -> DataFrame:
     """A table with named columns cast strictly; names it lacks are ignored.
 
-    Under ANSI mode a value that does not cast cleanly fails the job instead
-    of turning into NULL.
+    A non-NULL value that does not cast cleanly fails the job instead of
+    turning into NULL, whatever the session's ANSI setting: the cast is tried
+    and a failed try raises an error naming the column and the value.
     """
     types = types or {"nt_ger": "double", "nt_fg": "double", "nt_ce": "double"}
     df = read_table(spark, data_dir, table)
-    casts = {c: F.col(c).cast(t) for c, t in types.items() if c in df.columns}
+    casts = {c: strict_cast(c, t) for c, t in types.items() if c in df.columns}
     out = df.withColumns(casts)
     if table != "exam_scores":
         return out
