@@ -145,13 +145,22 @@ def dirty_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentinel_rate_by_question(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per rating question: numeric answers and the share that are codes 6, 7 or 8."""
+    """Per rating question: numeric answers and the share that are codes 6, 7 or 8.
+
+    Raw answers are counted per (question, value) first, so the number
+    pattern runs once per distinct value instead of once per answer.
+    """
     df = read_table(spark, data_dir, "perception_answers")
-    long = _long(df, [], RATING_COLUMNS, "question", "value")
+    values = (_long(df, [], RATING_COLUMNS, "question", "value").where(F.col("value").isNotNull())
+              .groupBy("question", "value").agg(F.count(F.lit(1)).alias("n")))
     p = parse_number("value")
-    out = long.groupBy("question").agg(
-        F.count(p).alias("n_answers"), F.count_if(p == 6).alias("n_6"),
-        F.count_if(p == 7).alias("n_7"), F.count_if(p == 8).alias("n_8"))
+
+    def total(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("long")
+
+    out = values.groupBy("question").agg(
+        total(p.isNotNull()).alias("n_answers"), total(p == 6).alias("n_6"),
+        total(p == 7).alias("n_7"), total(p == 8).alias("n_8"))
     share = F.when(F.col("n_answers") > 0,
                    (F.col("n_6") + F.col("n_7") + F.col("n_8")) / F.col("n_answers"))
     return out.withColumn("off_scale_share", share.cast("double"))
