@@ -41,10 +41,11 @@ def share_map(value: Column, domain: list[str], among_answered: bool) -> Column:
         denom = F.count(F.lit(1))
     if not domain:
         return F.create_map().cast("map<string,double>")
-    counts = [F.count(F.when(value == F.lit(v), 1)) for v in domain]
-    shares = [F.when(denom > 0, c / denom).otherwise(F.lit(0.0)) for c in counts]
-    return F.map_from_arrays(F.array(*[F.lit(v) for v in domain]),
-                             F.array(*[s.cast("double") for s in shares]))
+    answered = denom > 0
+    zero = F.lit(0.0)
+    shares = [F.when(answered, F.count_if(value == v) / denom).otherwise(zero)
+              for v in domain]
+    return F.map_from_arrays(F.lit(list(domain)), F.array(*shares).cast("array<double>"))
 
 
 def zero_map(domain: list[str]) -> Column:
