@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.parsing import normalize_code, parse_number
 from cohortlens.operators.dedup import latest_version
+from cohortlens.operators.joins import bounded_broadcast
 from cohortlens.session import run_dir
 from cohortlens.sources.tables import (RATING_COLUMNS, RESPONDENT_TABLES, SCORE_COLUMNS,
                                        SOCIOECONOMIC_COLUMNS, check_columns, read_table,
@@ -82,7 +83,8 @@ def normalized_answer_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def codebook_answer_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each normalised answer with its codebook label.
 
-    The codebook is a fixed, small table, so it is broadcast to the counts.
+    The codebook is broadcast to the counts once a bounded count shows it is
+    small; a larger codebook is joined with a shuffle instead.
     """
     parts = []
     for table, columns in ANSWER_COLUMNS.items():
@@ -94,7 +96,7 @@ def codebook_answer_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n_rows")))
     book = read_table(spark, data_dir, "answer_codebook").select(
         "question", "code", "label", "off_scale").dropDuplicates(["question", "code"])
-    return (counts.join(F.broadcast(book), ["question", "code"], "left")
+    return (counts.join(bounded_broadcast(book), ["question", "code"], "left")
             .select("question", "code", "label", "off_scale", "n_rows"))
 
 
