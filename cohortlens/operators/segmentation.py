@@ -72,17 +72,16 @@ class Clustering:
     seed: int
 
 
-def best_kmeans_per_k(vectors: DataFrame, ks: list[int], seed: int = 42, starts: int = 10,
-                      max_iter: int = 300, tol: float = 1e-4, parallelism: int = 10
-                      ) -> dict[int, Clustering]:
-    """For each k, the lowest-cost of ``starts`` seeded k-means|| runs (Euclidean).
+def kmeans_fits(vectors: DataFrame, ks: list[int], seed: int = 42, starts: int = 10,
+                max_iter: int = 300, tol: float = 1e-4, parallelism: int = 10
+                ) -> list[tuple[int, Clustering]]:
+    """Every (k, start) k-means|| fit (Euclidean), start ``i`` seeded ``seed + i``.
 
-    Every (k, start) fit is independent, so all of them are submitted as
-    concurrent Spark jobs from one pool (as ``CrossValidator`` does with its
+    Every fit is independent, so all of them are submitted as concurrent
+    Spark jobs from one pool (as ``CrossValidator`` does with its
     ``parallelism``); on a small course matrix each fit is a chain of short
-    jobs, so overlapping them is what keeps the executors busy. The winner
-    per k does not depend on the order in which fits finish: ties in cost go
-    to the smaller seed.
+    jobs, so overlapping them is what keeps the executors busy. The result
+    is in (k, start) order whatever order the fits finish in.
     """
     def fit(task: tuple[int, int]) -> tuple[int, Clustering]:
         k, i = task
@@ -92,9 +91,19 @@ def best_kmeans_per_k(vectors: DataFrame, ks: list[int], seed: int = 42, starts:
 
     tasks = [(k, i) for k in ks for i in range(starts)]
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        fits = list(pool.map(fit, tasks))
+        return list(pool.map(fit, tasks))
+
+
+def best_kmeans_per_k(vectors: DataFrame, ks: list[int], seed: int = 42, starts: int = 10,
+                      max_iter: int = 300, tol: float = 1e-4, parallelism: int = 10
+                      ) -> dict[int, Clustering]:
+    """For each k, the lowest-cost of ``starts`` seeded k-means|| runs.
+
+    The winner per k does not depend on the order in which fits finish:
+    ties in cost go to the smaller seed.
+    """
     best: dict[int, Clustering] = {}
-    for k, c in fits:
+    for k, c in kmeans_fits(vectors, ks, seed, starts, max_iter, tol, parallelism):
         if k not in best or (c.cost, c.seed) < (best[k].cost, best[k].seed):
             best[k] = c
     return best

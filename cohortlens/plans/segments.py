@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.formatting import cluster_name, format_percent, round_half_even
 from cohortlens.operators.matrix import CourseMatrix
 from cohortlens.operators.segmentation import (best_kmeans, best_kmeans_per_k, fit_pca, fit_vectors,
-                                               numbered_clusters, persisted, project,
-                                               standardize)
+                                               kmeans_fits, numbered_clusters, persisted,
+                                               project, standardize)
 from cohortlens.plans.features import load_segmentation_matrix
 
 KEY = "co_curso"
@@ -156,3 +156,27 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str, ks: range = range(2, 9)
     best = best_kmeans_per_k(vectors, list(ks))
     rows = [(k, float(best[k].cost)) for k in ks]
     return spark.createDataFrame(rows, "k int, cost double")
+
+
+def kmeans_restart_spread(spark: SparkSession, data_dir: str, ks: range = range(2, 9),
+                          starts: int = 10) -> DataFrame:
+    """Cost of every seeded k-means start for each k, to judge whether the starts suffice.
+
+    One row per (k, seed): the start's within-cluster sum of squares, its rank
+    among the starts of that k (1 = lowest cost, ties to the smaller seed),
+    its relative gap to the best start, and whether it is the start the
+    clustering jobs keep. When several starts share the best cost, more
+    starts would rarely find a better partition. The fits run distributed
+    over the course vectors; only their k x starts costs reach the driver.
+    """
+    std = standardize(load_segmentation_matrix(spark, data_dir))
+    fits = kmeans_fits(fit_vectors(std), list(ks), starts=starts)
+    rows = [(k, c.seed, float(c.cost)) for k, c in fits]
+    costs = spark.createDataFrame(rows, "k int, seed int, cost double")
+    by_k = Window.partitionBy("k")
+    rank = F.row_number().over(by_k.orderBy("cost", "seed"))
+    best = F.min("cost").over(by_k)
+    gap = F.when(best > 0, (F.col("cost") - best) / best).otherwise(F.lit(0.0))
+    return (costs.select("k", "seed", "cost", rank.alias("rank"),
+                         gap.alias("gap_to_best"))
+            .withColumn("is_best", F.col("rank") == 1))

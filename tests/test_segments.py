@@ -111,3 +111,19 @@ def test_cost_by_k_is_bounded(spark, small_dir):
     std = segments.course_standardized_features(spark, small_dir)
     n = std.count()
     assert all(0 < c <= n * 100 for c in costs.values())
+
+
+def test_restart_spread_best_matches_cost_by_k(spark, small_dir):
+    ks = range(2, 4)
+    spread = segments.kmeans_restart_spread(spark, small_dir, ks).collect()
+    assert len(spread) == 10 * len(ks)
+    best = {r["k"]: r for r in spread if r["is_best"]}
+    assert sorted(best) == list(ks)
+    costs = {r["k"]: r["cost"] for r in segments.kmeans_cost_by_k(spark, small_dir, ks).collect()}
+    for k in ks:
+        rows = [r for r in spread if r["k"] == k]
+        assert sorted(r["seed"] for r in rows) == list(range(42, 52))
+        assert sorted(r["rank"] for r in rows) == list(range(1, 11))
+        assert best[k]["cost"] == min(r["cost"] for r in rows) == costs[k]
+        assert best[k]["gap_to_best"] == 0.0
+        assert all(r["gap_to_best"] >= 0 for r in rows)
