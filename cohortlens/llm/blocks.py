@@ -10,12 +10,11 @@ therefore reaches its shard once per block, not once per document.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.textops import arrow_text
@@ -45,7 +44,7 @@ def expand(packed: bytes, dtype: str = "u1") -> np.ndarray:
 def save(df: DataFrame, job: str) -> DataFrame:
     """Write a table to the shared folder and read it back, which cuts its lineage."""
     spark = df.sparkSession
-    path = f"{run_dir(spark, job)}-{uuid.uuid4().hex[:8]}"
+    path = run_dir(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -137,19 +136,16 @@ def exchange(blocks: DataFrame, ask: Callable, answer: Callable, finish: Callabl
             .applyInArrow(end, result))
 
 
-def frequency_classes(blocks: DataFrame, hashes: Callable) -> np.ndarray:
-    """How frequent the features of each hash slot are over all blocks, as a small number.
+def summed_counts(df: DataFrame, numbers: Callable, slots: int) -> np.ndarray:
+    """How often each number below ``slots`` occurs in the arrays that ``numbers(batch)`` yields.
 
-    ``hashes(block_row)`` yields arrays of 64-bit hashes. Slot ``h >> 46`` gets
-    ceil(log2) of its count over the mean count, and 0 up to twice the mean. The
-    result has 2^18 entries whatever the number of documents.
+    The counts cover the whole table; what reaches the driver is ``slots`` numbers.
     """
     def count(batches):
-        total = np.zeros(SKETCH_SLOTS, np.int64)
+        total = np.zeros(slots, np.int64)
         for batch in batches:
-            for row in batch.to_pylist():
-                for h in hashes(row):
-                    total += np.bincount((h >> np.uint64(46)).astype(np.int64), minlength=SKETCH_SLOTS)
+            for x in numbers(batch):
+                total += np.bincount(x, minlength=slots)
         if total.any():
             yield pa.record_batch({"part": pa.array(range(_SKETCH_PARTS), pa.int32()),
                                    "counts": pa.array([squeeze(x) for x in np.split(total, _SKETCH_PARTS)], pa.binary())})
@@ -158,10 +154,25 @@ def frequency_classes(blocks: DataFrame, hashes: Callable) -> np.ndarray:
         total = sum(expand(x, "i8") for x in table.column("counts").to_pylist())
         return pa.table({"part": table.column("part")[:1], "counts": pa.array([squeeze(total)], pa.binary())})
 
-    parts = (blocks.mapInArrow(count, "part int, counts binary").groupBy("part")
+    parts = (df.mapInArrow(count, "part int, counts binary").groupBy("part")
              .applyInArrow(add, "part int, counts binary").collect())
     if not parts:
-        return np.zeros(SKETCH_SLOTS, np.uint64)
-    counts = np.concatenate([expand(r.counts, "i8") for r in sorted(parts, key=lambda r: r.part)])
+        return np.zeros(slots, np.int64)
+    return np.concatenate([expand(r.counts, "i8") for r in sorted(parts, key=lambda r: r.part)])
+
+
+def frequency_classes(blocks: DataFrame, hashes: Callable) -> np.ndarray:
+    """How frequent the features of each hash slot are over all blocks, as a small number.
+
+    ``hashes(block_row)`` yields arrays of 64-bit hashes. Slot ``h >> 46`` gets
+    ceil(log2) of its count over the mean count, and 0 up to twice the mean. The
+    result has 2^18 entries whatever the number of documents.
+    """
+    def numbers(batch):
+        for row in batch.to_pylist():
+            for h in hashes(row):
+                yield (h >> np.uint64(46)).astype(np.int64)
+
+    counts = summed_counts(blocks, numbers, SKETCH_SLOTS)
     over = np.log2(np.maximum(counts / max(counts.mean(), 1e-9), 1))
     return np.where(over <= 1, 0, np.minimum(np.ceil(over), 31)).astype(np.uint64)
