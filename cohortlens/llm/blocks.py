@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from cohortlens.llm.textops import arrow_text
 from cohortlens.session import run_dir
 
-#: Bytes of text in a block. Larger blocks mean fewer, larger requests.
-BLOCK_BYTES = 12 << 20
+#: Bytes of text in a block. A task needs some 50 times as much memory. Requests grow with
+#: the square of the number of blocks, so raise this for very large tables and executors.
+BLOCK_BYTES = 6 << 20
 
 #: Counters of a frequency sketch; with 8 bytes each this bounds what is sent around.
 SKETCH_SLOTS = 1 << 18
@@ -106,7 +107,7 @@ def exchange(blocks: DataFrame, ask: Callable, answer: Callable, finish: Callabl
     ``finish(block_row, table, shards)`` returns the result columns by name.
     ``request`` and ``reply`` name the extra binary columns.
     """
-    shards = max(1, blocks.count())
+    shards = max(1, blocks.count() // 2)
     asked, replied = request.split(), reply.split()
 
     def send(batches):
