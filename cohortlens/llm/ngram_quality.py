@@ -15,7 +15,7 @@ ORDER = 5
 #: Trusted documents that the model is trained on at most, and as many again to set thresholds.
 TRUSTED_ROWS = 20_000
 #: Share of trusted text of a language that a threshold lets pass.
-QUANTILE = 0.995
+QUANTILE = 0.999
 #: Bytes of average text that a document's own text is weighed against, which steadies short ones.
 PRIOR_BYTES = 100
 _PAIRS = 1 << 16
