@@ -17,7 +17,8 @@ LABELLED_ROWS = 10_000
 TARGETS = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
 #: The good tokens asked for, relative to those there are.
 HEADROOM = 1.25
-STEPS = 40
+#: Gradient steps at most; fewer are taken once the totals match or stop getting nearer.
+STEPS = 20
 
 _SHAPE = """
 SELECT *, length(regexp_replace(text, '[^A-Z]', '')) / (length(text) + 1) AS capitals,
@@ -36,7 +37,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str])
              .withColumn("label", F.array_position(F.array(*map(F.lit, domains)), F.col("domain")).cast("double") - 1))
     rows = docs.join(F.broadcast(known), "id")
     n_tokens = F.size(F.filter(F.split("text", "[ \\t-\\r]+"), lambda w: w != "")).cast("long")
-    found = {int(r.label) for r in known.select("label").distinct().collect()}
+    found = {int(r.label) for r in rows.select("label").distinct().collect()}
     if len(found) < 2:  # nothing to tell apart
         p = F.array(*[F.lit(float(k in found)) if found else F.lit(1.0 / len(domains)) for k in range(len(domains))])
         return docs.select("id", n_tokens.alias("n_tokens"), p.alias("p"))
@@ -83,14 +84,16 @@ def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-4)
     k, total = range(len(targets)), sum(targets) or 1.0
     at = lambda i: F.col("p")[i]
     steps: list[list[float]] = []
+    nearest = float("inf")
     for _ in range(STEPS):
         rated = members.withColumn("rate", _rate(steps))
         on = F.col("n_tokens") * (F.col("rate") > 0).cast("double") / total
         sums = rated.agg(*[F.sum(F.col("rate") * F.col("n_tokens") * at(i)).alias(f"s{i}") for i in k],
                          *[F.sum(on * at(i) * at(j)).alias(f"m{i}_{j}") for i in k for j in k]).first()
         gap = [((sums[f"s{i}"] or 0.0) - targets[i]) / total for i in k]
-        if max(map(abs, gap)) < tolerance:
+        if max(map(abs, gap)) < tolerance or max(map(abs, gap)) > 0.99 * nearest:
             break
+        nearest = max(map(abs, gap))
         steps.append(_solve([[(sums[f"m{i}_{j}"] or 0.0) + 1e-6 * (i == j) for j in k] for i in k], gap))
     return members.withColumn("rate", _rate(steps))
 

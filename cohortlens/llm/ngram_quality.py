@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.blocks import exchange, expand, read_block, save, squeeze, summed_counts, write_blocks
-from cohortlens.llm.textops import group_bounds, mix
+from cohortlens.llm.blocks import exchange, expand, read_block, save, squeeze, write_blocks
+from cohortlens.llm.textops import group_bounds, mix, slices
 
 #: Bytes in an n-gram; the first ORDER - 1 of them are the context.
 ORDER = 5
@@ -21,8 +21,8 @@ PRIOR_BYTES = 100
 _PAIRS = 1 << 16
 
 
-def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte of the texts, as a number, and the text bounds.
+def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The n-gram that ends at each byte of the texts, as a number.
 
     Before its first byte a text continues a line break."""
     size = np.diff(offsets)
@@ -32,7 +32,7 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     gram = np.zeros(len(padded), np.int64)
     for k in range(ORDER):
         gram[k:] |= padded[:len(padded) - k] << (8 * k)
-    return gram[inner], offsets
+    return gram[inner]
 
 
 def discounts(counts: np.ndarray) -> np.ndarray:
@@ -96,34 +96,43 @@ def perplexities(docs: DataFrame, trusted: np.ndarray, id_col: str = "doc_id", t
     blocks = write_blocks(docs, id_col, text_col)
 
     def counted(row):
+        """Per slice of a block: the n-grams at every byte, which of them to train on, ids and bounds."""
         ids, data, offsets = read_block(row["ids"], row["sizes"], row["text"])
-        gram, _ = _grams(data, offsets)
-        return gram, np.repeat(np.isin(ids, trusted), np.diff(offsets)), ids, offsets
-
-    def triples(batch):
-        for row in batch.to_pylist():
-            gram, train, _, _ = counted(row)
-            yield np.unique(gram[train] & 0xFFFFFF)
-
-    seen = summed_counts(blocks, triples, 1 << 24)
-    pairs = (seen.reshape(256, _PAIRS) > 0).sum(0)
-
-    def distinct(gram, shards):
-        """Distinct n-grams by shard, and where each shard starts; a shard has all that end alike."""
-        gram = np.unique(gram)
+        for a, b in slices(data, offsets):
+            bounds = offsets[a:b + 1] - offsets[a]
+            yield (_grams(data[offsets[a]:offsets[b]], bounds), np.repeat(np.isin(ids[a:b], trusted), np.diff(bounds)),
+                   ids[a:b], bounds)
+
+    def triples(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                seen = [np.unique(gram[train] & 0xFFFFFF) for gram, train, _, _ in counted(row)]
+                yield pa.record_batch({"triple": pa.array(np.unique(np.concatenate(seen)))})
+
+    pairs = np.zeros(_PAIRS, np.int64)
+    for r in (blocks.mapInArrow(triples, "triple long").distinct()
+              .groupBy(F.expr("triple & 65535").alias("pair")).count().collect()):
+        pairs[r.pair] = r["count"]
+
+    def by_shard(gram, shards):
+        """N-grams ordered by shard, and where each shard starts; all that end alike share one."""
         shard = (mix(((gram >> 8) & 0xFFFF).astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
         order = np.argsort(shard, kind="stable")
-        return gram[order], np.searchsorted(shard[order], np.arange(shards + 1))
+        return order, np.searchsorted(shard[order], np.arange(shards + 1))
 
     def ask(row, shards):
-        gram, train, _, _ = counted(row)
-        own, times = np.unique(gram[train], return_counts=True)
-        trained, cuts = distinct(own, shards)
-        times = times[np.searchsorted(own, trained)]
-        asked, starts = distinct(gram, shards)
+        held, own, times = [], [], []
+        for gram, train, _, _ in counted(row):
+            held.append(np.unique(gram))
+            a, b = np.unique(gram[train], return_counts=True)
+            own.append(a)
+            times.append(b)
+        held, own, times = np.unique(np.concatenate(held)), np.concatenate(own), np.concatenate(times)
+        order, starts = by_shard(held, shards)
+        trained, cuts = by_shard(own, shards)
         for s in np.flatnonzero(np.diff(starts)):
-            a, b = cuts[s], cuts[s + 1]
-            yield int(s), squeeze(asked[starts[s]:starts[s + 1]]), squeeze(trained[a:b]), squeeze(times[a:b])
+            mine = trained[cuts[s]:cuts[s + 1]]
+            yield int(s), squeeze(held[order[starts[s]:starts[s + 1]]]), squeeze(own[mine]), squeeze(times[mine])
 
     def answer(table):
         rows = table.to_pylist()
@@ -138,13 +147,16 @@ def perplexities(docs: DataFrame, trusted: np.ndarray, id_col: str = "doc_id", t
             yield r["block"], r["shard"], squeeze(found.astype(np.float32))
 
     def finish(row, answers, shards):
-        gram, _, ids, offsets = counted(row)
-        asked, _ = distinct(gram, shards)
+        parts = list(counted(row))
+        held = np.unique(np.concatenate([np.unique(gram) for gram, _, _, _ in parts]))
         told = sorted(answers.to_pylist(), key=lambda r: r["shard"])
-        value = np.concatenate([expand(r["bits"], "f4") for r in told]) if told else np.zeros(0, np.float32)
-        order = np.argsort(asked)
-        total = np.concatenate([[0.0], np.cumsum(-value[order][np.searchsorted(asked[order], gram)], dtype=float)])
-        return pa.table({"id": pa.array(ids), "bits": pa.array(np.diff(total[offsets])), "n_bytes": pa.array(np.diff(offsets))})
+        bits = np.zeros(len(held))
+        if told:
+            bits[by_shard(held, shards)[0]] = -np.concatenate([expand(r["bits"], "f4") for r in told])
+        total = [np.diff(np.concatenate([[0.0], np.cumsum(bits[np.searchsorted(held, gram)])])[bounds])
+                 for gram, _, _, bounds in parts]
+        return pa.table({"id": pa.array(np.concatenate([p[2] for p in parts])), "bits": pa.array(np.concatenate(total)),
+                         "n_bytes": pa.array(np.concatenate([np.diff(p[3]) for p in parts]))})
 
     return exchange(blocks, ask, answer, finish, "asked trained times", "bits", "id long, bits double, n_bytes long")
 

@@ -97,6 +97,15 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words as an Arrow dictionary array, and each text's first word."""
+    starts, ends, bounds = word_bounds(data, offsets)
+    at = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+    letters = data[~_SPACE[data]]
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(at), pa.py_buffer(letters)])
+    return words.dictionary_encode(), bounds
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 

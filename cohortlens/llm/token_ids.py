@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortlens.llm.blocks import exchange, expand, read_block, squeeze
-from cohortlens.llm.textops import ranges, span_hashes, word_bounds
+from cohortlens.llm.textops import arrow_text, distinct_words, ranges, slices, span_hashes
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -21,18 +21,15 @@ def tokenizer_json(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)).read_text()
 
 
-def _distinct_words(data: np.ndarray, offsets: np.ndarray, shards: int):
+def _sharded_words(data: np.ndarray, offsets: np.ndarray, shards: int):
     """Each word's number, the text bounds in words, the distinct words and their shards."""
-    starts, ends, bounds = word_bounds(data, offsets)
-    at = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
-    letters = data[ranges(starts, ends - starts)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(at), pa.py_buffer(letters)])
-    coded = words.dictionary_encode()
-    number = np.asarray(coded.indices, np.int64)
-    first = np.full(len(coded.dictionary), len(number), np.int64)
-    np.minimum.at(first, number, np.arange(len(number)))
-    shard = (span_hashes(data, starts[first], ends[first]) % np.uint64(shards)).astype(np.int64)
-    return number, bounds, coded.dictionary, shard
+    coded, bounds = distinct_words(data, offsets)
+    letters, at = arrow_text(coded.dictionary)
+    shard = [np.zeros(0, np.uint64)]
+    for a, b in slices(letters, at):
+        part = at[a:b + 1] - at[a]
+        shard.append(span_hashes(letters[at[a]:at[b]], part[:-1], part[1:]) % np.uint64(shards))
+    return np.asarray(coded.indices), bounds, coded.dictionary, np.concatenate(shard).astype(np.int64)
 
 
 def _joined(words: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -49,7 +46,7 @@ def tokenize(blocks: DataFrame, definition: str, end_id: int, finish: Callable,
     """
     def ask(row, shards):
         _, data, offsets = read_block(row["ids"], row["sizes"], row["text"])
-        _, _, words, shard = _distinct_words(data, offsets, shards)
+        _, _, words, shard = _sharded_words(data, offsets, shards)
         order = np.argsort(shard, kind="stable")
         cuts = np.searchsorted(shard[order], np.arange(shards + 1))
         words = words.take(pa.array(order))
@@ -79,7 +76,7 @@ def tokenize(blocks: DataFrame, definition: str, end_id: int, finish: Callable,
 
     def end(row, answers, shards):
         ids, data, offsets = read_block(row["ids"], row["sizes"], row["text"])
-        number, bounds, words, shard = _distinct_words(data, offsets, shards)
+        number, bounds, words, shard = _sharded_words(data, offsets, shards)
         order = np.argsort(shard, kind="stable")
         told = sorted(answers.to_pylist(), key=lambda r: r["shard"])
         count = np.empty(len(words), np.int64)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.llm.blocks import write_blocks
 from cohortlens.llm.superkmers import repeated_tokens, word_tokens
-from cohortlens.llm.textops import dense_rank, ranges, word_bounds
+from cohortlens.llm.textops import dense_rank, distinct_words, ranges
 
 
 def window_ranks(tokens: np.ndarray, window: int) -> np.ndarray:
@@ -25,11 +25,8 @@ def window_ranks(tokens: np.ndarray, window: int) -> np.ndarray:
 
 def _first_holders(window: int):
     def first_holders(data, offsets, key, windows, first):
-        starts, ends, bounds = word_bounds(data, offsets)
-        letters = data[ranges(starts, ends - starts)]
-        at = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
-        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(at), pa.py_buffer(letters)])
-        ids = np.asarray(words.dictionary_encode().indices, np.int64)
+        coded, bounds = distinct_words(data, offsets)
+        ids = np.asarray(coded.indices, np.int64)
         rank = window_ranks(ids, window)[ranges(bounds[:-1], windows)]
         least = np.full(int(rank.max()) + 1, np.iinfo(np.int64).max)
         np.minimum.at(least, rank, np.repeat(first, windows))
