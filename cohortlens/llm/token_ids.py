@@ -55,6 +55,7 @@ def tokenize(blocks: DataFrame, definition: str, end_id: int, finish: Callable,
             yield int(s), squeeze(letters), squeeze(size)
 
     def answer(table):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads only cost memory
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_str(definition)
         rows = table.to_pylist()
