@@ -171,7 +171,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signatures give groups of candidates, whose texts then meet in one task each.
     """
     source = id_and_text(docs, id_col, text_col)
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # few shards: a document meets its candidates once in each
+    shards = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, data, offsets in text_slices(batches):
@@ -239,7 +240,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .withColumn("pair", F.struct(F.least("own", other), F.greatest("own", other)))
               .select("id", "component", F.xxhash64("component", "pair").alias("team"),
                       F.when(F.col("parts") > 1, F.xxhash64("component", "pair"))
-                      .otherwise(F.pmod(F.xxhash64("component"), F.lit(4 * shards))).alias("task")))
+                      .otherwise(F.pmod(F.xxhash64("component"), F.lit(16 * shards))).alias("task")))
 
     def compare(table: pa.Table) -> pa.Table:
         ids, team = np.asarray(table.column("id")), np.asarray(table.column("team"))
@@ -259,7 +260,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             right.append(ids[rows[first[inverse]]])
         return pa.table({"a": pa.array(np.concatenate(left)), "b": pa.array(np.concatenate(right))})
 
-    links = (source.join(placed, "id").select("task", "team", "id", "text").groupBy("task")
+    links = (source.join(placed.hint("merge"), "id").select("task", "team", "id", "text").groupBy("task")
              .applyInArrow(compare, "a long, b long").where("a <> b"))
     found = components(links).withColumnRenamed("id", "same")
     return (measured.join(found, "same", "left")
