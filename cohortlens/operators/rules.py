@@ -126,7 +126,7 @@ def association_rules(itemsets: DataFrame, min_confidence: float,
     c = lookup.select(*group_cols, F.col("items").alias("consequents"),
                       F.col("support").alias("consequent_support"))
     rules = sides.join(a, [*group_cols, "antecedents"]).join(c, [*group_cols, "consequents"])
-    confidence = F.col("support") / F.col("antecedent_support")
+    confidence = F.col("n_union") / F.col("n_a")  # of whole numbers, so a rule at the threshold stays
     rules = rules.withColumn("confidence", confidence)
     rules = rules.where(F.col("confidence") >= F.lit(min_confidence))
     lift = F.col("confidence") / F.col("consequent_support")

@@ -2,8 +2,8 @@
 
 A share map holds one entry per category seen anywhere in the table, so
 every group carries the same keys and an unseen category is 0. Categories
-are found with one small distinct job whose size is checked before it is
-brought to the driver; the shares themselves are conditional averages in a
+are found with one distinct job, whose result (the answer codes and their
+spellings) is brought to the driver; the shares themselves are conditional averages in a
 single partial/final aggregation, so a hot group never lands whole in one
 task.
 """
@@ -13,19 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_DOMAIN = 2000
 
-
-class DomainTooLargeError(ValueError):
-    """A categorical column has more distinct values than a share map allows."""
-
-
-def discover_domain(df: DataFrame, value: Column, max_size: int = MAX_DOMAIN) -> list[str]:
-    """Sorted distinct non-NULL values of ``value``; fails above ``max_size``."""
-    rows = (df.select(value.alias("v")).where(F.col("v").isNotNull()).distinct()
-            .limit(max_size + 1).collect())
-    if len(rows) > max_size:
-        raise DomainTooLargeError(f"more than {max_size} categories")
+def discover_domain(df: DataFrame, value: Column) -> list[str]:
+    """Sorted distinct non-NULL values of ``value``, however many there are."""
+    rows = df.select(value.alias("v")).where(F.col("v").isNotNull()).distinct().collect()
     return sorted(r["v"] for r in rows)
 
 

@@ -153,7 +153,7 @@ def sentinel_rate_by_question(spark: SparkSession, data_dir: str) -> DataFrame:
     pattern runs once per distinct value instead of once per answer.
     """
     df = read_table(spark, data_dir, "perception_answers")
-    values = (_long(df, [], RATING_COLUMNS, "question", "value").where(F.col("value").isNotNull())
+    values = (_long(df, [], RATING_COLUMNS, "question", "value")
               .groupBy("question", "value").agg(F.count(F.lit(1)).alias("n")))
     p = parse_number("value")
 
@@ -207,7 +207,7 @@ def late_row_report(spark: SparkSession, data_dir: str,
                     cutoff: str = "2022-03-01 00:00:00") -> DataFrame:
     """Rows per table loaded at or after ``cutoff`` (UTC)."""
     parts = []
-    cut = F.to_timestamp(F.lit(cutoff))
+    cut = F.lit(f"{cutoff} UTC").cast("timestamp")
     for t in RESPONDENT_TABLES:
         df = read_table(spark, data_dir, t).select(KEY, "loaded_at")
         late = F.col("loaded_at") >= cut
@@ -239,16 +239,17 @@ def typed_scan(spark: SparkSession, data_dir: str, types: dict[str, str] | None
     """A table with named columns cast strictly; names it lacks are ignored.
 
     A non-NULL value that does not cast cleanly fails the job instead of
-    turning into NULL, whatever the session's ANSI setting: the cast is tried
-    and a failed try raises an error naming the column and the value.
+    turning into NULL, whatever the session's ANSI setting and whichever
+    columns are used later: every row passes a filter that raises an error
+    naming the column and the value. All other columns stay as they are.
     """
-    types = types or {"nt_ger": "double", "nt_fg": "double", "nt_ce": "double"}
+    types = types or {KEY: "string", "tp_pres": "string", "nu_ano": "bigint", "qe_i15": "double"}
     df = read_table(spark, data_dir, table)
-    casts = {c: strict_cast(c, t) for c, t in types.items() if c in df.columns}
-    out = df.withColumns(casts)
-    if table != "exam_scores":
-        return out
-    return out.select("resp_id", KEY, *[c for c in SCORE_COLUMNS if c in out.columns])
+    casts = {c: t for c, t in types.items() if c in df.columns}
+    for column, to in casts.items():
+        cast = strict_cast(column, to)
+        df = df.where(F.col(column).isNull() | cast.isNotNull())
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in casts.items()})
 
 
 def select_rating_columns(spark: SparkSession, data_dir: str, prefix: str = "qe_i") -> DataFrame:
@@ -273,8 +274,6 @@ def scan_columns_filtered(spark: SparkSession, data_dir: str, table: str = "exam
     filters reach the Parquet scan. ``order_by`` makes a limited result
     repeatable.
     """
-    if columns is None and filters is None and table == "exam_scores":
-        columns, filters = [KEY, "nt_ger"], {KEY: 5000021}
     df = read_table(spark, data_dir, table)
     missing = [c for c in (columns or []) if c not in df.columns]
     if missing:
@@ -288,6 +287,11 @@ def scan_columns_filtered(spark: SparkSession, data_dir: str, table: str = "exam
     return (out.orderBy(*order_by) if order_by else out).limit(limit)
 
 
+def scores_of_one_course(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw overall scores of course 5000021."""
+    return scan_columns_filtered(spark, data_dir, columns=[KEY, "nt_ger"], filters={KEY: 5000021})
+
+
 def respondent_rows_reasons(table: str, df: DataFrame) -> Column:
     """Array of the reasons a respondent row breaks the schema or code lists."""
     coded = CODED_COLUMNS.get(table, {})

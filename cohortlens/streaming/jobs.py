@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.parsing import strip_space
 from cohortlens.operators.clean import valid_score
 from cohortlens.session import run_dir
-from cohortlens.sources.tables import RATING_COLUMNS
+from cohortlens.sources.tables import RATING_COLUMNS, check_columns, table_path
 from cohortlens.streaming.incremental import run_incremental
 from cohortlens.streaming.sink import read_current, run_update_stream, stream_table
 
@@ -37,13 +37,16 @@ def answer_code_counts(perception: DataFrame) -> DataFrame:
             .groupBy("question", "code").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def load_day_counts(exam: DataFrame, watermark: str = "7 days") -> DataFrame:
-    """Rows and present rows per UTC load day, with a watermark on load time."""
-    w = exam.withWatermark("loaded_at", watermark)
-    return (w.groupBy(F.window("loaded_at", "1 day").alias("w"))
+def load_day_counts(exam: DataFrame) -> DataFrame:
+    """Rows and present rows per UTC load day, whatever the session's time zone.
+
+    There is no watermark: rows may arrive in any order and none is dropped,
+    and the state is one row per day.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / 86_400_000_000).cast("int"))
+    return (exam.groupBy(day.alias("load_day"))
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_if(F.col("tp_pres") == 555).alias("n_present"))
-            .select(F.to_date(F.col("w.start")).alias("load_day"), "n_rows", "n_present"))
+                 F.count_if(F.col("tp_pres") == 555).alias("n_present")))
 
 
 # ---------------------------------------------------------------- runners
@@ -69,10 +72,10 @@ def run_answer_counts(spark: SparkSession, folder: str, sink_dir: str, checkpoin
 
 
 def run_late_arrivals(spark: SparkSession, folder: str, sink_dir: str, checkpoint_dir: str,
-                      file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                      watermark: str = "7 days") -> DataFrame:
+                      file_glob: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     src = stream_table(spark, folder, "exam_scores", file_glob, max_files_per_trigger)
-    run_update_stream(load_day_counts(src, watermark), sink_dir, checkpoint_dir)
+    run_update_stream(load_day_counts(src), sink_dir, checkpoint_dir)
     cur = read_current(spark, sink_dir, ["load_day"], "load_day date, n_rows long, n_present long")
     return cur.select("load_day", "n_rows", "n_present",
                       (F.col("load_day") >= F.to_date(F.lit(LATE_FROM))).alias("is_late"))
@@ -85,22 +88,33 @@ def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
     return f"{base}/result", f"{base}/checkpoint"
 
 
+def _source(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A stream path of one table, stored as a file or as a folder of part files.
+
+    A stream reads folders or patterns only, so the last letter is a pattern.
+    A missing or empty table is an error, not an empty stream.
+    """
+    check_columns(spark, data_dir, table)
+    path = table_path(data_dir, table)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def streaming_course_score_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Course mean valid score maintained from the exam table read as a stream."""
     sink, cp = _dirs(spark, "streaming_course_score_means")
-    return run_course_score_means(spark, data_dir, sink, cp, file_glob="exam_scores.parquet")
+    return run_course_score_means(spark, _source(spark, data_dir, "exam_scores"), sink, cp)
 
 
 def streaming_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of each rating answer, from the perception table as a stream."""
     sink, cp = _dirs(spark, "streaming_answer_counts")
-    return run_answer_counts(spark, data_dir, sink, cp, file_glob="perception_answers.parquet")
+    return run_answer_counts(spark, _source(spark, data_dir, "perception_answers"), sink, cp)
 
 
 def streaming_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exam rows per load day from a stream, days after the load window flagged."""
     sink, cp = _dirs(spark, "streaming_late_arrivals")
-    return run_late_arrivals(spark, data_dir, sink, cp, file_glob="exam_scores.parquet")
+    return run_late_arrivals(spark, _source(spark, data_dir, "exam_scores"), sink, cp)
 
 
 def incremental_course_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,3 +100,12 @@ def test_segmentation_hand_case(spark):
     assert infra == {"2": 0.25, "4": 0.25, "5": 0.25, "6": 0.25}
     adm = {k: v for k, v in rows[1]["qe_i15_shares"].items() if v}
     assert adm == {" a ": 0.25, "A": 0.25, "B": 0.5}
+
+
+def test_shares_hold_every_spelling(spark):
+    from cohortlens.operators.shares import discover_domain, share_map
+    df = spark.createDataFrame([(i % 2, f"answer {i:04d}") for i in range(2500)], "k long, v string")
+    domain = discover_domain(df, F.col("v"))
+    got = df.groupBy("k").agg(share_map(F.col("v"), domain, True).alias("m")).collect()
+    assert len(domain) == 2500
+    assert all(len(r.m) == 2500 and abs(sum(r.m.values()) - 1) < 1e-9 for r in got)

@@ -133,3 +133,11 @@ def test_rules_on_grouped_itemsets(spark):
     sets = grouped_frequent_itemsets(transactions(df, COLS, keep=["g"]), ["g"], 0.5)
     rules = association_rules(sets, 0.5, group_cols=["g"])
     assert rules.where("g = 1").count() == 12 and rules.where("g = 2").count() == 12
+
+
+def test_rule_exactly_at_the_confidence_threshold_stays(spark):
+    from cohortlens.operators.rules import association_rules
+    sets = [(["a"], 1, 810, 810 / 1190), (["b"], 1, 900, 900 / 1190), (["a", "b"], 2, 567, 567 / 1190)]
+    itemsets = spark.createDataFrame(sets, "items array<string>, length int, n_rows long, support double")
+    got = association_rules(itemsets, 0.7).select("antecedents", "confidence").collect()
+    assert [(r.antecedents, r.confidence) for r in got] == [(["a"], 0.7)]

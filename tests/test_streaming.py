@@ -63,3 +63,26 @@ def test_incremental_matrix_resumes_and_matches_batch(spark, mid_dir, tmp_path):
             assert abs(g[c] - row[c]) < 1e-9
         assert g["qe_i15_shares"].keys() == row["qe_i15_shares"].keys()
         assert all(abs(g["qe_i15_shares"][x] - v) < 1e-9 for x, v in row["qe_i15_shares"].items())
+
+
+def test_streams_read_every_row_of_a_table_stored_as_parts(spark, mid_dir, tmp_path):
+    exam = read_table(spark, mid_dir, "exam_scores")
+    late = F.col("loaded_at") >= "2022-03-01"
+    folder = f"{tmp_path}/exam_scores.parquet"
+    exam.where(late).coalesce(1).write.parquet(folder)
+    exam.where(~late).repartition(3).write.mode("append").parquet(folder)
+    days = jobs.streaming_late_arrivals(spark, str(tmp_path)).collect()
+    assert sum(r["n_rows"] for r in days) == exam.count()
+    means = jobs.streaming_course_score_means(spark, str(tmp_path)).agg(F.sum("n_scores")).first()[0]
+    assert means == course_score_means(exam).agg(F.sum("n_scores")).first()[0]
+
+
+def test_older_rows_of_a_later_run_are_counted(spark, mid_dir, tmp_path):
+    exam = read_table(spark, mid_dir, "exam_scores")
+    late = F.col("loaded_at") >= "2022-03-01"
+    src, sink, cp = (str(tmp_path / x) for x in ("src", "sink", "cp"))
+    exam.where(late).write.parquet(f"{src}/a")
+    jobs.run_late_arrivals(spark, f"{src}/*", sink, cp).count()
+    exam.where(~late).write.parquet(f"{src}/b")
+    got = jobs.run_late_arrivals(spark, f"{src}/*", sink, cp)
+    assert got.agg(F.sum("n_rows")).first()[0] == exam.count()

@@ -20,7 +20,7 @@ def test_bad_text_fails(spark, tmp_path, ansi):
     spark.conf.set("spark.sql.ansi.enabled", ansi)
     try:
         with pytest.raises((CapturedException, PySparkException)) as err:
-            typed_scan(spark, str(tmp_path)).collect()
+            typed_scan(spark, str(tmp_path), {"nt_ger": "double"}).select("resp_id").collect()
         assert "45,3" in str(err.value)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
