@@ -72,8 +72,13 @@ def _slice_pieces(t: Tokens, window: int, classes: np.ndarray):
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~same
     last[:-1] &= ~same
-    start, end = np.flatnonzero(first), np.flatnonzero(last)
-    return keys[start], start, end - start + 1
+    start = np.flatnonzero(first)
+    count = np.flatnonzero(last) - start + 1
+    # text that repeats itself can keep one minimiser for long; pieces stay short
+    parts = -(-count // window)
+    done = ranges(np.zeros(len(start), np.int64), parts) * window
+    start, count = np.repeat(start, parts) + done, np.minimum(window, np.repeat(count, parts) - done)
+    return keys[start], start, count
 
 
 def find_pieces(row: dict, tokens: Callable, window: int, classes: np.ndarray, shards: int):
