@@ -4,12 +4,13 @@ Several operators ask a question about every piece of every text ("which is the
 first document that holds this passage?"). One row per piece would cost far more
 than the text itself. Here texts are written once as blocks in the shared folder;
 each block sends one packed request per shard, with repeated pieces listed once,
-and gets one packed answer back. A passage found in a third of all documents
+and gets one packed answer back; the texts themselves are never shuffled. A passage found in a third of all documents
 therefore reaches its shard once per block, not once per document.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,10 +32,10 @@ _SKETCH_PARTS = 16
 BLOCK_COLUMNS = "ids binary, sizes binary, text binary"
 
 
-def squeeze(array: np.ndarray | bytes) -> bytes:
+def squeeze(array: np.ndarray | bytes, level: int = 1) -> bytes:
     """The bytes of an array, compressed, after their length."""
     raw = array if isinstance(array, bytes) else np.ascontiguousarray(array).tobytes()
-    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", compression_level=1).compress(raw, asbytes=True)
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", compression_level=level).compress(raw, asbytes=True)
 
 
 def expand(packed: bytes, dtype: str = "u1") -> np.ndarray:
@@ -50,6 +51,21 @@ def save(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def save_buckets(df: DataFrame, key: str, job: str) -> DataFrame:
+    """Like ``save``, in buckets of ``key``: rows that meet this table by the key come to it, and it stays put.
+
+    Spark keeps buckets only for tables of its catalog. The entry is dropped again at once;
+    the files remain, as those of any table with a path of its own.
+    """
+    spark = df.sparkSession
+    name = f"{job}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", run_dir(spark, job)).format("parquet").saveAsTable(name)
+    saved = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return saved
+
+
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The two columns used, under fixed names; rows without an id take no part."""
     return (docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
@@ -89,7 +105,7 @@ def write_blocks(docs: DataFrame, id_col: str, text_col: str, one_space: bool =
             yield row()
 
     packed = id_and_text(docs, id_col, text_col).mapInArrow(pack, BLOCK_COLUMNS)
-    return save(packed.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    return save_buckets(packed.withColumn("block", F.monotonically_increasing_id()), "block", "blocks")
 
 
 def read_block(ids: bytes, sizes: bytes, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
