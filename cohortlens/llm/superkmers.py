@@ -22,6 +22,8 @@ from cohortlens.llm.textops import (group_bounds, load_words, mix, ranges, slice
 
 #: Bytes of pieces that a shard compares at once; a minimiser is never divided.
 CHUNK_BYTES = 1 << 20
+#: Compression level of the pieces, which are most of what is shuffled.
+PIECE_LEVEL = 6
 
 
 class Tokens(NamedTuple):
@@ -47,9 +49,9 @@ class Pieces(NamedTuple):
 
 
 def byte_tokens(data: np.ndarray, offsets: np.ndarray) -> Tokens:
-    """Single bytes; runs of 16."""
+    """Single bytes; runs of 14."""
     eight = load_words(data)
-    mers = mix(eight[:-8] * np.uint64(0x9E3779B97F4A7C15) + eight[8:]) if len(eight) > 8 else eight[:0]
+    mers = mix(eight[:-6] * np.uint64(0x9E3779B97F4A7C15) + eight[6:]) if len(eight) > 6 else eight[:0]
     return Tokens(data, mers, offsets, None, None)
 
 
@@ -102,10 +104,14 @@ def find_pieces(row: dict, tokens: Callable, window: int, classes: np.ndarray, s
     order = np.lexsort((content, mix(key) % np.uint64(shards)))
     heads = group_bounds(content[order], key[order], count[order])
     one = order[heads[:-1]]
-    group = np.empty(len(key), np.int64)
-    group[order] = np.repeat(np.arange(len(one)), np.diff(heads))
     least = np.minimum.reduceat(ids[doc[order]], heads[:-1]) if len(one) else np.zeros(0, np.int64)
     shard = (mix(key[one]) % np.uint64(shards)).astype(np.int64)
+    # in the order of the texts, ids and passages compress better
+    by = np.lexsort((one, shard))
+    place, group = np.empty(len(one), np.int64), np.empty(len(key), np.int64)
+    place[by] = np.arange(len(one))
+    group[order] = np.repeat(place, np.diff(heads))
+    one, least, shard = one[by], least[by], shard[by]
     return ids, data, offsets, np.concatenate(firsts), Pieces(
         doc, start, group, key[one], count[one], low[one], high[one], least,
         np.searchsorted(shard, np.arange(shards + 1)))
@@ -115,14 +121,15 @@ def _requests(data: np.ndarray, p: Pieces) -> Iterator[tuple]:
     for shard in np.flatnonzero(np.diff(p.shards)):
         s = slice(p.shards[shard], p.shards[shard + 1])
         size = p.high[s] - p.low[s]
-        yield (int(shard), squeeze(p.key[s]), squeeze(p.windows[s].astype(np.int32)), squeeze(p.first[s]),
-               squeeze(size.astype(np.int32)), squeeze(data[ranges(p.low[s], size)]))
+        # half a key tells the minimisers of a shard apart; two that agree are only compared in vain
+        yield (int(shard), squeeze(p.key[s].astype(np.uint32)), squeeze(p.windows[s].astype(np.int32)), squeeze(p.first[s]),
+               squeeze(size.astype(np.int32)), squeeze(data[ranges(p.low[s], size)], PIECE_LEVEL))
 
 
 def _answers(table, first_holders: Callable) -> Iterator[tuple]:
     """For pieces whose minimiser other pieces share: runs of windows that an earlier document holds."""
     rows = {c: table.column(c).to_pylist() for c in table.column_names}
-    keys = [expand(x, "u8") for x in rows["key"]]
+    keys = [expand(x, "u4") for x in rows["key"]]
     at = np.concatenate([[0], np.cumsum([len(x) for x in keys])])
     key = np.concatenate(keys)
     windows, first, size = (np.concatenate([expand(x, kind) for x in rows[c]]).astype(np.int64)
