@@ -8,28 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.llm.blocks import write_blocks
 from cohortlens.llm.superkmers import byte_tokens, repeated_tokens
-from cohortlens.llm.textops import dense_rank, group_bounds, load_words, ranges, span_hashes
+from cohortlens.llm.textops import group_bounds, load_words, ranges, span_hashes
 
 _MIXED = -2
 
 
-def suffix_ranks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Lexicographic rank of every suffix of every string; a string's end sorts first."""
-    n = len(data)
-    size = np.diff(offsets)
-    left = np.repeat(offsets[1:], size) - np.arange(n)
-    # seven bytes, cut at the string's end, then how many of them are real
-    seven = load_words(np.concatenate([data, np.zeros(8, np.uint8)]), ">")[:n] >> np.uint64(8)
-    real = np.minimum(left, 7)
-    cut = (np.uint64(8) * (7 - real).astype(np.uint64))
-    rank = dense_rank((((seven >> cut) << cut) << np.uint64(8)) | real.astype(np.uint64)) + 1
-    span, longest = 7, int(size.max(initial=0))
-    while span < longest:
-        after = np.zeros(n, np.int64)
-        after[:n - span] = np.where(left[:n - span] > span, rank[span:], 0)
-        rank = dense_rank((rank << 32) | after) + 1
-        span *= 2
-    return rank
+def sorted_suffixes(data: np.ndarray, start: np.ndarray, left: np.ndarray, least: int) -> np.ndarray:
+    """Order of the suffixes of ``left`` bytes from ``start`` whose first ``least`` bytes others share.
+
+    Suffixes with a common prefix of ``least`` bytes or more stand together, ordered by what
+    follows, a string's end first; those without such a neighbour are left out.
+    """
+    head = span_hashes(data, start, start + least)
+    order = np.argsort(head)
+    heads = group_bounds(head[order])
+    order = order[np.repeat(np.diff(heads) > 1, np.diff(heads))]
+    start, rest = start[order] + least, left[order] - least
+    seven = load_words(np.concatenate([data, np.zeros(16, np.uint8)]), ">") >> np.uint64(8)
+    keys = [head[order]]
+    for k in range(0, int(rest.max(initial=0)), 7):
+        # seven bytes, cut at the string's end, then how many of them are real
+        real = np.clip(rest - k, 0, 7)
+        cut = (8 * (7 - real)).astype(np.uint64)
+        keys.append((((seven[np.minimum(start + k, len(data))] >> cut) << cut) << np.uint64(8)) | real.astype(np.uint64))
+    return order[np.lexsort(keys[::-1])]
 
 
 def common_prefixes(data: np.ndarray, start: np.ndarray, left: np.ndarray) -> np.ndarray:
@@ -109,7 +111,9 @@ def _match_strings(data, size, count, least, at, window, out) -> None:
     offsets = np.concatenate([[0], np.cumsum(size)])
     start = ranges(offsets[:-1], count)
     string = np.repeat(np.arange(len(size)), count)
-    order = np.argsort(suffix_ranks(data, offsets)[start], kind="stable")
+    order = sorted_suffixes(data, start, offsets[string + 1] - start, window)
+    if not len(order):
+        return
     start, string = start[order], string[order]
     left = offsets[string + 1] - start
     common = common_prefixes(data, start, left)
