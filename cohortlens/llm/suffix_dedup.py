@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.llm.blocks import write_blocks
 from cohortlens.llm.superkmers import byte_tokens, repeated_tokens
-from cohortlens.llm.textops import group_bounds, load_words, ranges, span_hashes
+from cohortlens.llm.textops import group_bounds, load_words, ranges, slices, span_hashes
 
 _MIXED = -2
 
@@ -144,7 +144,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     characters left whole. Null texts are empty. Rows without an id are left out; rows
     that repeat an id count as one document.
     """
-    def finish(ids, data, offsets, bounds, covered):
+    def cut_out(ids, data, offsets, covered):
         total = np.concatenate([[0], np.cumsum(covered)])
         begins = covered.copy()
         begins[1:] &= ~covered[:-1]
@@ -160,6 +160,11 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             "kept": pa.array([raw[a:b] for a, b in zip(cut, cut[1:])], pa.binary()),
             "text": pa.array([text[a:b] for a, b in zip(soft, soft[1:])], pa.binary()).cast(pa.string())})
 
+    def finish(ids, data, offsets, bounds, covered):
+        return pa.concat_tables(
+            cut_out(ids[a:b], data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], covered[offsets[a]:offsets[b]])
+            for a, b in slices(data, offsets))
+
     blocks = write_blocks(docs, id_col, text_col)
     return repeated_tokens(blocks, byte_tokens, length, _first_holders(length), finish,
                            "id long, n_bytes long, n_removed long, n_spans long, kept binary, text string")
