@@ -105,12 +105,8 @@ def _domains_of(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in columns])).alias("x"))
     pairs = (stacked.select("x.c", "x.v").where(F.col("v").isNotNull()).distinct())
-    limit = 2000 * len(columns)
-    rows = pairs.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("too many categories for share columns")
     out: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
+    for r in pairs.collect():
         out[r["c"]].append(r["v"])
     return {c: sorted(v) for c, v in out.items()}
 

@@ -110,21 +110,27 @@ def compare_models(matrix: CourseMatrix, seed: int = 42, test_fraction: float =
 
 def _input_profiles(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     t = Tables(spark, data_dir)
-    return {"admission_answers": answer_frequencies(t.admission_answers, ["qe_i15"]),
+    return {"exam_scores": answer_frequencies(t.exam_scores, ["nt_ger"]),
+            "admission_answers": answer_frequencies(t.admission_answers, ["qe_i15"]),
             "study_answers": answer_frequencies(t.study_answers, ["qe_i23"]),
             "perception_answers": answer_frequencies(t.perception_answers, ["qe_i63", "qe_i57"])}
 
 
 # ---------------------------------------------------------------- jobs
 
-def model_comparison_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linear model against random forest on the core course matrix."""
+def compare_on_core_matrix(spark: SparkSession, data_dir: str) -> ModelComparison:
+    """Both models on the core matrix, with that matrix and the answer profiles of its inputs."""
     profiles = _input_profiles(spark, data_dir)
     for name, profile in profiles.items():
         log.info("most frequent answers in %s: %s", name, profile.take(5))
     matrix = load_core_matrix(spark, data_dir)
     matrix = matrix.with_df(matrix.df.persist(StorageLevel.MEMORY_AND_DISK))
-    return compare_models(matrix, profiles=profiles).metrics
+    return compare_models(matrix, profiles=profiles)
+
+
+def model_comparison_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear model against random forest on the core course matrix."""
+    return compare_on_core_matrix(spark, data_dir).metrics
 
 
 def model_comparison_wide(spark: SparkSession, data_dir: str) -> DataFrame:

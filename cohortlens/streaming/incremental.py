@@ -1,29 +1,29 @@
 """Keeping the core course matrix current as respondent rows load.
 
-Rows are applied in windows of load time. Each window's rows are reduced to
-per-course sufficient statistics (sums and counts of valid scores, of the two
+Rows are applied in batches of load time. Each batch is reduced to per-course
+sufficient statistics (sums and counts of valid scores, of the two
 sentinel-free ratings and of study effort; counts per admission code), which
-add up exactly. The stored statistics and the stored matrix are versioned
-tables under one folder:
-
-* ``stats/v=<i>``: statistics after window i (previous version plus window i);
-* ``matrix/v=<i>``: the matrix after window i: untouched courses carried
-  over, changed courses recomputed (all courses when a new admission code
-  appears, since every share map gains a key), courses no longer in all
-  four sources dropped;
-* ``progress/<i>``: a one-record JSON table written last, marking window i as
-  committed.
-
-A restart reads the progress markers and continues after the last committed
-window; a window interrupted before its marker is recomputed from the
-previous version, so nothing is lost or counted twice.
+add up exactly. Each batch writes a new version under one folder:
+
+* ``stats/<id>``: the previous statistics plus the batch;
+* ``matrix/<id>``: untouched courses carried over, changed courses recomputed
+  (all courses when a new admission code appears, since every share map gains
+  a key), courses no longer in all four sources dropped;
+* ``progress``: one record per version, written last, with the last load time
+  applied and the number of rows up to it.
+
+A run continues after the last load time applied, so rows that load later in
+the same month are picked up, and a batch interrupted before its record is
+repeated. Should rows have appeared at or before that time since, the
+statistics are built anew from the whole tables.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+import uuid
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,9 @@ from cohortlens.sources.tables import read_table
 
 KEY = "co_curso"
 STATS_SCHEMA = "co_curso long, metric string, key string, s double, n long"
-MARKER_SCHEMA = "version int, start string, end string, domain array<string>"
+MARKER_SCHEMA = "version int, id string, upto long, n_rows long, domain array<string>"
+TABLES = ["exam_scores", "perception_answers", "admission_answers", "study_answers"]
+DAY_MICROS = 86_400_000_000
 MATRIX_SCHEMA = ("co_curso long, nt_ger double, qe_i63 double, qe_i57 double, "
                  "qe_i15_shares map<string,double>, qe_i23_ordinal double")
 
@@ -83,94 +85,87 @@ def matrix_from_stats(stats: DataFrame, domain: list[str]) -> DataFrame:
     return per.where(complete).drop("_adm")
 
 
+def _loaded(df: DataFrame, after: int | None, upto: int | None = None) -> DataFrame:
+    """Rows loaded after one time and up to another, both in microseconds since 1970."""
+    if after is not None:
+        df = df.where(F.col("loaded_at") > F.timestamp_micros(F.lit(after)))
+    if upto is not None:
+        df = df.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(upto)))
+    return df
+
+
 class IncrementalCoreMatrix:
-    """A stored core matrix under ``store_dir``, advanced one load window at a time."""
+    """A stored core matrix under ``store_dir``, advanced one batch of load times at a time."""
 
     def __init__(self, spark: SparkSession, store_dir: str):
         self.spark = spark
         self.store = store_dir.rstrip("/")
 
-    def committed(self) -> list[dict]:
-        """Progress markers of committed windows, in order."""
+    def last(self) -> dict | None:
+        """The record of the newest committed version."""
         try:
-            rows = self.spark.read.schema(MARKER_SCHEMA).json(f"{self.store}/progress/*").collect()
+            row = (self.spark.read.schema(MARKER_SCHEMA).json(f"{self.store}/progress")
+                   .orderBy(F.desc("version")).first())
         except AnalysisException as err:
             if err.getCondition() == "PATH_NOT_FOUND":
-                return []
+                return None
             raise
-        return sorted((r.asDict() for r in rows), key=lambda m: m["version"])
-
-    def _write_marker(self, marker: dict) -> None:
-        df = self.spark.createDataFrame([marker], MARKER_SCHEMA)
-        df.coalesce(1).write.mode("overwrite").json(f"{self.store}/progress/{marker['version']}")
+        return row.asDict() if row else None
 
     def current(self) -> DataFrame:
-        done = self.committed()
-        if not done:
+        last = self.last()
+        if not last:
             return self.spark.createDataFrame([], MATRIX_SCHEMA)
-        return self.spark.read.parquet(f"{self.store}/matrix/v={done[-1]['version']}")
-
-    def apply_window(self, exam: DataFrame, perception: DataFrame, admission: DataFrame,
-                     study: DataFrame, start: datetime, end: datetime) -> None:
-        """Merge the rows loaded in [start, end) and commit a new version."""
-        done = self.committed()
-        version = done[-1]["version"] + 1 if done else 0
-        prev_domain = done[-1]["domain"] if done else []
-
-        def window(df):
-            t = F.col("loaded_at")
-            return df.where((t >= F.lit(start)) & (t < F.lit(end)))
-
-        delta = contributions(window(exam), window(perception), window(admission), window(study))
-        if done:
-            old = self.spark.read.parquet(f"{self.store}/stats/v={done[-1]['version']}")
-        else:
-            old = self.spark.createDataFrame([], STATS_SCHEMA)
-        stats = (old.unionByName(delta).groupBy(KEY, "metric", "key")
-                 .agg(F.sum("s").alias("s"), F.sum("n").alias("n")))
-        stats.write.mode("overwrite").parquet(f"{self.store}/stats/v={version}")
-        stats = self.spark.read.parquet(f"{self.store}/stats/v={version}")
+        return self.spark.read.schema(MATRIX_SCHEMA).parquet(f"{self.store}/matrix/{last['id']}")
+
+    def apply(self, batch: list[DataFrame], n_rows: int, upto: int, base: dict | None) -> dict:
+        """Merge a batch of the four tables into version ``base`` (None: into nothing) and commit."""
+        read = self.spark.read
+        newest, new = self.last(), uuid.uuid4().hex
+        delta = contributions(*batch).persist(StorageLevel.MEMORY_AND_DISK)
+        stats = delta
+        if base:
+            old = read.schema(STATS_SCHEMA).parquet(f"{self.store}/stats/{base['id']}")
+            stats = (old.unionByName(delta).groupBy(KEY, "metric", "key")
+                     .agg(F.sum("s").alias("s"), F.sum("n").alias("n")))
+        stats.write.parquet(f"{self.store}/stats/{new}")
+        stats = read.schema(STATS_SCHEMA).parquet(f"{self.store}/stats/{new}")
         domain = discover_domain(stats.where(F.col("metric") == "qe_i15"), F.col("key"))
-        if done and domain == prev_domain:
+        if base and domain == base["domain"]:
             changed = delta.select(KEY).distinct()
             fresh = matrix_from_stats(stats.join(changed, KEY, "left_semi"), domain)
-            kept = self.spark.read.parquet(f"{self.store}/matrix/v={done[-1]['version']}") \
-                .join(changed, KEY, "left_anti")
+            kept = (read.schema(MATRIX_SCHEMA).parquet(f"{self.store}/matrix/{base['id']}")
+                    .join(changed, KEY, "left_anti"))
             matrix = kept.unionByName(fresh)
         else:
             matrix = matrix_from_stats(stats, domain)
-        matrix.write.mode("overwrite").parquet(f"{self.store}/matrix/v={version}")
-        self._write_marker({"version": version, "start": start.isoformat(),
-                            "end": end.isoformat(), "domain": domain})
-
-
-def load_windows(spark: SparkSession, data_dir: str, days: int) -> list[tuple[datetime, datetime]]:
-    """Consecutive windows of ``days`` days covering every load time of the four tables."""
-    tables = ["exam_scores", "perception_answers", "admission_answers", "study_answers"]
-    bounds = reduce(DataFrame.unionByName, [
-        read_table(spark, data_dir, t).agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi"))
-        for t in tables]).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-    if bounds["lo"] is None:
-        return []
-    start = datetime(bounds["lo"].year, bounds["lo"].month, bounds["lo"].day)
-    out = []
-    while start <= bounds["hi"]:
-        out.append((start, start + timedelta(days=days)))
-        start += timedelta(days=days)
-    return out
+        matrix.write.parquet(f"{self.store}/matrix/{new}")
+        delta.unpersist()
+        marker = {"version": newest["version"] + 1 if newest else 0, "id": new, "upto": upto,
+                  "n_rows": n_rows + (base["n_rows"] if base else 0), "domain": domain}
+        (self.spark.createDataFrame([marker], MARKER_SCHEMA).coalesce(1)
+         .write.mode("append").json(f"{self.store}/progress"))
+        return marker
 
 
 def run_incremental(spark: SparkSession, data_dir: str, store_dir: str, days: int = 30,
-                    max_windows: int | None = None) -> DataFrame:
-    """Apply every load window not yet committed (at most ``max_windows``), return the matrix."""
+                    max_batches: int | None = None) -> DataFrame:
+    """Apply the rows not yet applied, ``days`` of load time at once, and return the matrix."""
     store = IncrementalCoreMatrix(spark, store_dir)
-    done = {(m["start"], m["end"]) for m in store.committed()}
-    todo = [w for w in load_windows(spark, data_dir, days)
-            if (w[0].isoformat(), w[1].isoformat()) not in done]
-    if max_windows is not None:
-        todo = todo[:max_windows]
-    tables = [read_table(spark, data_dir, t) for t in
-              ["exam_scores", "perception_answers", "admission_answers", "study_answers"]]
-    for start, end in todo:
-        store.apply_window(*tables, start, end)
+    tables = [read_table(spark, data_dir, t) for t in TABLES]
+    times = reduce(DataFrame.unionByName, [t.select("loaded_at") for t in tables])
+    base = store.last()
+    if base and _loaded(times, None, base["upto"]).count() != base["n_rows"]:
+        base = None
+    done = 0
+    while max_batches is None or done < max_batches:
+        after = base["upto"] if base else None
+        micros = F.unix_micros("loaded_at")
+        first, last = _loaded(times, after).agg(F.min(micros), F.max(micros)).first()
+        if first is None:
+            break
+        upto = min(last, first + days * DAY_MICROS)
+        n_rows = _loaded(times, after, upto).count()
+        base = store.apply([_loaded(t, after, upto) for t in tables], n_rows, upto, base)
+        done += 1
     return store.current()

@@ -118,5 +118,5 @@ def streaming_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_course_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Core course matrix kept current window by window of load time."""
+    """Core course matrix kept current batch by batch of load time."""
     return run_incremental(spark, data_dir, run_dir(spark, "incremental_course_features"))

@@ -4,9 +4,10 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from cohortlens.plans.features import course_score_means
+from cohortlens.plans.features import course_features_core, course_score_means
 from cohortlens.sources.tables import read_table
 from cohortlens.streaming import jobs
+from cohortlens.streaming.incremental import TABLES, run_incremental
 
 
 def _chunks(spark, mid_dir, folder, parts):
@@ -49,14 +50,10 @@ def test_answer_counts_and_late_days(spark, mid_dir, tmp_path):
     assert all(r["is_late"] == (r["load_day"].isoformat() >= "2022-03-01") for r in days.collect())
 
 
-def test_incremental_matrix_resumes_and_matches_batch(spark, mid_dir, tmp_path):
-    from cohortlens.plans.features import course_features_core
-    from cohortlens.streaming.incremental import run_incremental
-    store = str(tmp_path / "store")
-    run_incremental(spark, mid_dir, store, max_windows=2).count()
-    got = {r["co_curso"]: r for r in run_incremental(spark, mid_dir, store).collect()}
-    want = {r["co_curso"]: r for r in course_features_core(spark, mid_dir).collect()}
-    assert set(got) == set(want)
+def _assert_current(spark, data_dir, store, **limits):
+    got = {r["co_curso"]: r for r in run_incremental(spark, data_dir, store, **limits).collect()}
+    want = {r["co_curso"]: r for r in course_features_core(spark, data_dir).collect()}
+    assert got.keys() == want.keys() and want
     for k, row in want.items():
         g = got[k]
         for c in ("nt_ger", "qe_i63", "qe_i57", "qe_i23_ordinal"):
@@ -65,6 +62,22 @@ def test_incremental_matrix_resumes_and_matches_batch(spark, mid_dir, tmp_path):
         assert all(abs(g["qe_i15_shares"][x] - v) < 1e-9 for x, v in row["qe_i15_shares"].items())
 
 
+def test_incremental_matrix_resumes_and_matches_batch(spark, mid_dir, tmp_path):
+    store = str(tmp_path / "store")
+    run_incremental(spark, mid_dir, store, max_batches=2).count()
+    _assert_current(spark, mid_dir, store)
+
+
+def test_incremental_matrix_follows_tables_that_grow(spark, mid_dir, tmp_path):
+    # two loads within one month, then rows dated before those already applied
+    day = F.dayofmonth("loaded_at")
+    january = F.col("loaded_at") < "2022-02-01"
+    for part in (january & (day % 2 == 0) & (day < 20), january & (day >= 20), ~january | ((day % 2 == 1) & (day < 20))):
+        for t in TABLES:
+            read_table(spark, mid_dir, t).where(part).write.mode("append").parquet(f"{tmp_path}/{t}.parquet")
+        _assert_current(spark, str(tmp_path), str(tmp_path / "store"))
+
+
 def test_streams_read_every_row_of_a_table_stored_as_parts(spark, mid_dir, tmp_path):
     exam = read_table(spark, mid_dir, "exam_scores")
     late = F.col("loaded_at") >= "2022-03-01"
