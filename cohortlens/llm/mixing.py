@@ -13,6 +13,8 @@ from cohortlens.llm.blocks import id_and_text, save
 
 #: Labelled documents that the domain classifier is fitted on at most (those with the smallest hashes).
 LABELLED_ROWS = 10_000
+#: Slots that the words are hashed to. The time to fit the classifier grows with them.
+WORD_SLOTS = 1 << 14
 #: Domains told by the labels, with their target shares of the tokens.
 TARGETS = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
 #: The good tokens asked for, relative to those there are.
@@ -21,8 +23,8 @@ HEADROOM = 1.25
 STEPS = 20
 
 _SHAPE = """
-SELECT *, length(regexp_replace(text, '[^A-Z]', '')) / (length(text) + 1) AS capitals,
-       length(regexp_replace(text, '[\\\\p{L}\\\\s]', '')) / (length(text) + 1) AS signs,
+SELECT *, (length(text) - length(regexp_replace(text, '[A-Z]+', ''))) / (length(text) + 1) AS capitals,
+       (length(text) - length(regexp_replace(text, '[^\\\\p{L}\\\\s]+', ''))) / (length(text) + 1) AS signs,
        split(lower(text), '[^\\\\p{L}]+') AS words
 FROM __THIS__"""
 
@@ -36,13 +38,13 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str])
     known = (labelled.where(F.col("domain").isin(domains)).orderBy(F.xxhash64("id"), "id").limit(LABELLED_ROWS)
              .withColumn("label", F.array_position(F.array(*map(F.lit, domains)), F.col("domain")).cast("double") - 1))
     rows = docs.join(F.broadcast(known), "id")
-    n_tokens = F.size(F.filter(F.split("text", "[ \\t-\\r]+"), lambda w: w != "")).cast("long")
+    n_tokens = F.regexp_count("text", F.lit("[^ \\t-\\r]+")).cast("long")
     found = {int(r.label) for r in rows.select("label").distinct().collect()}
     if len(found) < 2:  # nothing to tell apart
         p = F.array(*[F.lit(float(k in found)) if found else F.lit(1.0 / len(domains)) for k in range(len(domains))])
         return docs.select("id", n_tokens.alias("n_tokens"), p.alias("p"))
     model = Pipeline(stages=[
-        SQLTransformer(statement=_SHAPE), HashingTF(inputCol="words", outputCol="counts", numFeatures=1 << 16, binary=True),
+        SQLTransformer(statement=_SHAPE), HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_SLOTS, binary=True),
         VectorAssembler(inputCols=["counts", "capitals", "signs"], outputCol="features"),
         LogisticRegression(maxIter=30, regParam=0.001, family="multinomial")]).fit(rows)
     p = vector_to_array("probability")
