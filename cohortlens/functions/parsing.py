@@ -42,10 +42,12 @@ def parse_number(c: str | Column) -> Column:
     ``' 5 '`` is 5 and ``'1e2'`` is 100, while ``'NaN'``, ``'5,5'``, ``''``,
     ``'.'``, ``'-'``, ``'1d'`` and ``'6F'`` are NULL. A plain cast would accept
     some of those (``'NaN'``, ``'1d'``), so the number is extracted by pattern
-    first; a non-match extracts ``''``, which casts to NULL. One regex call per
-    value keeps wide aggregations small enough for code generation.
+    first; a non-match extracts ``''``, which casts to NULL. A single character,
+    as most ratings are, is a number only if it is a digit and needs no pattern.
     """
-    return F.regexp_extract(_col(c).cast("string"), NUMBER_PATTERN, 1).try_cast("double")
+    text = _col(c).cast("string")
+    return (F.when(F.length(text) == 1, text)
+            .otherwise(F.regexp_extract(text, NUMBER_PATTERN, 1)).try_cast("double"))
 
 
 def ordinal_code(c: str | Column, mapping: dict[str, int] | None = None) -> Column:

@@ -9,8 +9,8 @@ complete respondent row. Itemsets are mined exactly:
   count too high);
 * grouped (one mining per subject area, say), by counting every subset of
   each transaction per (group, itemset) in one partial/final aggregation.
-  A transaction of m items has 2^m - 1 subsets, so this path takes few
-  columns (``MAX_ENUMERATED_ITEMS``).
+  A transaction of m items has 2^m - 1 subsets, so this path is for few
+  columns.
 
 Rules split each frequent itemset into two non-empty sides (multi-item
 consequents included) and look both sides up in the itemset table with
@@ -28,8 +28,6 @@ from pyspark.sql import types as T
 
 from cohortlens.session import work_dir
 
-MAX_ENUMERATED_ITEMS = 10
-
 ITEMSET_SCHEMA = "items array<string>, length int, n_rows bigint, support double"
 RULE_COLUMNS = ["antecedents", "consequents", "antecedent_support", "consequent_support",
                 "support", "confidence", "lift", "leverage", "conviction"]
@@ -81,21 +79,24 @@ def frequent_itemsets(tx: DataFrame, min_support: float, items_col: str = "items
 
 
 def grouped_frequent_itemsets(tx: DataFrame, group_cols: list[str], min_support: float,
-                              items_col: str = "items") -> DataFrame:
+                              items_col: str = "items", weight: str | None = None) -> DataFrame:
     """Frequent itemsets mined separately within each group, exactly.
 
+    ``weight`` names a column saying how many equal transactions a row stands for.
+
     Support is measured over the group's own transactions, whose number is
     kept as ``n_transactions``. Each transaction
     emits all its non-empty subsets plus the empty one (which counts the
     group's transactions); partial aggregation keeps the shuffle to distinct
     (group, itemset) pairs per task.
     """
-    sized = tx.select(*group_cols, F.col(items_col).alias("items"))
+    times = F.col(weight) if weight else F.lit(1)
+    sized = tx.select(*group_cols, times.cast("long").alias("times"), F.col(items_col).alias("items"))
     subsets = F.expr(
         "transform(sequence(0, cast(pow(2, size(items)) as int) - 1), "
         "m -> filter(items, (x, i) -> ((m >> i) & 1) = 1))")
-    exploded = sized.select(*group_cols, F.explode(subsets).alias("items"))
-    counts = exploded.groupBy(*group_cols, "items").agg(F.count(F.lit(1)).alias("n_rows"))
+    exploded = sized.select(*group_cols, "times", F.explode(subsets).alias("items"))
+    counts = exploded.groupBy(*group_cols, "items").agg(F.sum("times").alias("n_rows"))
     totals = counts.where(F.size("items") == 0).select(
         *group_cols, F.col("n_rows").alias("n_transactions"))
     joined = counts.where(F.size("items") > 0).join(totals, group_cols)
@@ -139,5 +140,21 @@ def association_rules(itemsets: DataFrame, min_confidence: float,
                         conviction.cast(T.DoubleType()).alias("conviction"))
 
 
+def with_all_metrics(rules: DataFrame) -> DataFrame:
+    """Add representativity and Zhang's, Jaccard, certainty and Kulczynski metrics to rules.
+
+    Every row counted is complete, so representativity is 1. Zhang's metric and the
+    certainty are 0 where their divisor is.
+    """
+    a, c, s = F.col("antecedent_support"), F.col("consequent_support"), F.col("support")
+    spread = F.greatest(s * (1 - a), a * (c - s))
+    return rules.withColumns({
+        "representativity": F.lit(1.0),
+        "zhangs_metric": F.when(spread == 0, 0.0).otherwise(F.col("leverage") / spread),
+        "jaccard": s / (a + c - s),
+        "certainty": F.when(c == 1, 0.0).otherwise((F.col("confidence") - c) / (1 - c)),
+        "kulczynski": (s / a + s / c) / 2})
+
+
 def order_by_lift(rules: DataFrame) -> DataFrame:
     return rules.orderBy(F.desc("lift"), "antecedents", "consequents")

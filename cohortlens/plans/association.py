@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cohortlens.functions.formatting import format_fixed, format_percent
 from cohortlens.operators.dedup import latest_version
 from cohortlens.operators.rules import (association_rules, frequent_itemsets,
-                                        grouped_frequent_itemsets, order_by_lift, transactions)
+                                        grouped_frequent_itemsets, item, order_by_lift, transactions,
+                                        with_all_metrics)
 from cohortlens.plans.features import Tables
 from cohortlens.session import run_dir
 from cohortlens.sources.sinks import write_csv, write_json_records
@@ -71,13 +72,21 @@ def rules_records(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return rules
 
 
+def _answers_per_course(t: Tables) -> DataFrame:
+    """How often each combination of rule answers occurs in each course.
+
+    Courses meet the catalog by these counts, so a course with many respondents is no heavier.
+    """
+    return t.perception_answers.groupBy("co_curso", *RULE_QUESTIONS).agg(F.count("*").alias("n"))
+
+
 def _area_itemsets_and_rules(spark: SparkSession, data_dir: str, min_support: float,
                              min_confidence: float) -> tuple[DataFrame, DataFrame]:
     t = Tables(spark, data_dir)
     areas = t.course_catalog.select("co_curso", "co_grupo")
-    rows = t.perception_answers.select("co_curso", *RULE_QUESTIONS).join(areas, "co_curso")
-    tx = transactions(rows, RULE_QUESTIONS, keep=["co_grupo"])
-    itemsets = grouped_frequent_itemsets(tx, ["co_grupo"], min_support)
+    rows = _answers_per_course(t).join(areas, "co_curso")
+    tx = transactions(rows, RULE_QUESTIONS, keep=["co_grupo", "n"])
+    itemsets = grouped_frequent_itemsets(tx, ["co_grupo"], min_support, weight="n")
     return itemsets, association_rules(itemsets, min_confidence, group_cols=["co_grupo"])
 
 
@@ -106,6 +115,27 @@ def area_rules_support_counts(spark: SparkSession, data_dir: str, min_support: f
                     F.col("n_rows").alias("n_rule_rows"), "support", "confidence", "lift"))
 
 
+def mixed_basket_rules(spark: SparkSession, data_dir: str, min_support: float = 0.1,
+                       min_confidence: float = 0.5) -> DataFrame:
+    """Rules between the three rule answers and in-person study, with every metric.
+
+    In-person study is a 0/1 column: it gives the bare item ``CO_MODALIDADE`` when it is
+    not 0, and none otherwise. Respondents of unknown courses are left out.
+    """
+    t = Tables(spark, data_dir)
+    flag = "co_modalidade"
+    rows = (_answers_per_course(t).join(t.course_catalog.select("co_curso", flag), "co_curso")
+            .dropna(subset=[*RULE_QUESTIONS, flag]))
+    items = F.array_compact(F.array(*map(item, RULE_QUESTIONS), F.when(F.col(flag) != 0, flag.upper())))
+    tx = rows.select(F.lit("all").alias("basket"), "n", F.array_sort(items).alias("items"))
+    itemsets = grouped_frequent_itemsets(tx, ["basket"], min_support, weight="n")
+    rules = with_all_metrics(association_rules(itemsets, min_confidence, ["basket"]))
+    return order_by_lift(rules.select(
+        "antecedents", "consequents", "antecedent_support", "consequent_support", "support",
+        "confidence", "lift", "representativity", "leverage", "conviction", "zhangs_metric",
+        "jaccard", "certainty", "kulczynski"))
+
+
 def socioeconomic_rules(spark: SparkSession, data_dir: str, min_support: float = 0.2,
                         min_confidence: float = 0.6) -> DataFrame:
     """Rules among socio-economic answers and the admission route per respondent."""
