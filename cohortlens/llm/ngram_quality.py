@@ -12,8 +12,6 @@ from cohortlens.llm.textops import group_bounds, mix, slices
 
 #: Bytes in an n-gram; the first ORDER - 1 of them are the context.
 ORDER = 5
-#: Trusted documents that the model is trained on at most, and as many again to set thresholds.
-TRUSTED_ROWS = 20_000
 #: Share of trusted text of a language that a threshold lets pass.
 QUANTILE = 0.999
 #: Bytes of average text that a document's own text is weighed against, which steadies short ones.
@@ -86,21 +84,45 @@ def log_probabilities(gram: np.ndarray, count: np.ndarray, asked: np.ndarray, pa
     return np.log2(chance)
 
 
-def perplexities(docs: DataFrame, trusted: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, bits, n_bytes): the total information of each text under a model of the trusted ones.
+def _mark_trusted(blocks: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Blocks with the trusted ids in each: those to train on (``train``) and those to set thresholds by (``check``).
 
-    ``trusted`` lists the ids to train on. Each block asks for the n-grams that it holds;
-    shards of n-grams that share a byte pair join these with the trained counts.
+    A hash of the id deals the trusted documents into two halves. If one is empty, all
+    serve both ends. Only ids are shuffled, not texts.
     """
-    trusted = np.sort(trusted)
-    blocks = write_blocks(docs, id_col, text_col)
+    def listed(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids = expand(row["ids"], "i8")
+                yield pa.record_batch({"id": pa.array(ids), "block": pa.array(np.full(len(ids), row["block"]))})
+
+    wanted = trusted.select(F.col("id").cast("long").alias("id")).where("id IS NOT NULL").distinct()
+    half = F.pmod(F.xxhash64("id"), F.lit(2))
+    marks = save(blocks.select("ids", "block").mapInArrow(listed, "id long, block long").join(wanted, "id").groupBy("block")
+                 .agg(F.collect_set(F.when(half == 0, F.col("id"))).alias("train"),
+                      F.collect_set(F.when(half == 1, F.col("id"))).alias("check")), "trusted")
+    if marks.agg(F.least(F.sum(F.size("train")), F.sum(F.size("check")))).first()[0] == 0:
+        every = F.concat("train", "check")
+        marks = marks.select("block", every.alias("train"), every.alias("check"))
+    return blocks.join(marks, "block", "left")
+
+
+def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, bits, n_bytes, held_out): the total information of each text under a model of trusted ones.
+
+    The model counts the n-grams of half of the documents whose ids ``trusted`` holds; the
+    others are ``held_out``. Each block asks for the n-grams that it holds; shards of n-grams
+    that share a byte pair join these with the trained counts.
+    """
+    blocks = _mark_trusted(write_blocks(docs, id_col, text_col), trusted)
 
     def counted(row):
         """Per slice of a block: the n-grams at every byte, which of them to train on, ids and bounds."""
         ids, data, offsets = read_block(row["ids"], row["sizes"], row["text"])
+        trained = np.isin(ids, np.array(row["train"] or [], np.int64))
         for a, b in slices(data, offsets):
             bounds = offsets[a:b + 1] - offsets[a]
-            yield (_grams(data[offsets[a]:offsets[b]], bounds), np.repeat(np.isin(ids[a:b], trusted), np.diff(bounds)),
+            yield (_grams(data[offsets[a]:offsets[b]], bounds), np.repeat(trained[a:b], np.diff(bounds)),
                    ids[a:b], bounds)
 
     def triples(batches):
@@ -155,34 +177,35 @@ def perplexities(docs: DataFrame, trusted: np.ndarray, id_col: str = "doc_id", t
             bits[by_shard(held, shards)[0]] = -np.concatenate([expand(r["bits"], "f4") for r in told])
         total = [np.diff(np.concatenate([[0.0], np.cumsum(bits[np.searchsorted(held, gram)])])[bounds])
                  for gram, _, _, bounds in parts]
-        return pa.table({"id": pa.array(np.concatenate([p[2] for p in parts])), "bits": pa.array(np.concatenate(total)),
-                         "n_bytes": pa.array(np.concatenate([np.diff(p[3]) for p in parts]))})
+        ids = np.concatenate([p[2] for p in parts])
+        return pa.table({"id": pa.array(ids), "bits": pa.array(np.concatenate(total)),
+                         "n_bytes": pa.array(np.concatenate([np.diff(p[3]) for p in parts])),
+                         "held_out": pa.array(np.isin(ids, np.array(row["check"] or [], np.int64)))})
 
-    return exchange(blocks, ask, answer, finish, "asked trained times", "bits", "id long, bits double, n_bytes long")
+    return exchange(blocks, ask, answer, finish, "asked trained times", "bits",
+                    "id long, bits double, n_bytes long, held_out boolean")
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  lang_col: str = "lang", max_rows: int = TRUSTED_ROWS, quantile: float = QUANTILE) -> DataFrame:
+                  lang_col: str = "lang", quantile: float = QUANTILE) -> DataFrame:
     """(id, lang, perplexity, threshold, keep) of every document.
 
-    ``trusted`` holds the ids (column ``id``) of trusted documents. Up to ``max_rows`` of them,
-    chosen by hash, train the model; as many others set the thresholds: per language, the
-    ``quantile`` of their perplexities. Perplexity is per byte, each text being averaged with
-    ``PRIOR_BYTES`` of text of average perplexity. A language without trusted documents (or a
-    null one) takes the threshold over all of them; with no trusted documents at all,
-    everything is kept. Null and empty texts score as average. Rows without an id are left out.
+    ``trusted`` holds the ids (column ``id``) of trusted documents. Half of them, chosen by
+    hash, train the model; all others set the thresholds: per language, the ``quantile`` of
+    their perplexities, each rounded up to 1/10,000 to bound the values counted. Perplexity
+    is per byte, each text being averaged with ``PRIOR_BYTES`` of text of average perplexity.
+    A language without trusted documents (or a null one) takes the threshold over all of
+    them; with no trusted documents at all, everything is kept. Null and empty texts score
+    as average. Rows without an id are left out.
     """
-    chosen = trusted.select(F.col("id").cast("long")).where("id IS NOT NULL").distinct().orderBy(F.xxhash64("id"), "id")
-    ids = np.array([r.id for r in chosen.limit(2 * max_rows).collect()], np.int64)
-    train, check = ids[::2], ids[1::2] if len(ids) > 1 else ids
-    scored = save(perplexities(docs, train, id_col, text_col), "perplexity")
-    spark = docs.sparkSession
-    checked = scored.join(F.broadcast(spark.createDataFrame([(int(i),) for i in check], "id long")), "id")
+    scored = save(perplexities(docs, trusted, id_col, text_col), "perplexity")
+    checked = scored.where("held_out")
     total = checked.agg(F.sum("bits") / F.sum("n_bytes")).first()[0] or 0.0
     perplexity = F.pow(2.0, (F.col("bits") + PRIOR_BYTES * total) / (F.col("n_bytes") + PRIOR_BYTES))
     lang = docs.select(docs[id_col].cast("long").alias("id"), docs[lang_col].cast("string").alias("lang"))
-    level = F.percentile(F.col("perplexity"), F.lit(quantile)).alias("threshold")
-    ranked = checked.withColumn("perplexity", perplexity).join(lang, "id")
+    level = F.percentile("perplexity", F.lit(quantile), F.col("count")).alias("threshold")
+    ranked = (checked.withColumn("perplexity", F.ceil(perplexity * 10_000) / 10_000).join(lang, "id")
+              .groupBy("lang", "perplexity").count())
     limits = ranked.where("lang IS NOT NULL").groupBy("lang").agg(level)
     overall = ranked.agg(level).first().threshold
     return (scored.withColumn("perplexity", perplexity).join(lang.distinct(), "id").join(limits, "lang", "left")

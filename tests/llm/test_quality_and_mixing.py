@@ -37,6 +37,17 @@ def test_noise_is_rejected_and_clean_text_kept(spark):
     assert judge_quality(docs.limit(0), trusted).count() == 0
 
 
+def test_half_of_many_trusted_documents_train_the_model(spark):
+    # Random letters made up for the test: only a text that the model has seen is likely.
+    rng = np.random.default_rng(4)
+    n = 48_000
+    letters = rng.integers(97, 123, (n, 40), np.uint8)
+    docs = documents(spark, [(i, x.tobytes().decode()) for i, x in enumerate(letters)])
+    got = np.array([r.perplexity for r in judge_quality(docs, docs.selectExpr("doc_id AS id")).select("perplexity").collect()])
+    seen = (got < (got.min() + got.max()) / 2).sum()
+    assert len(got) == n and 0.48 * n < seen < 0.52 * n
+
+
 def test_rates_meet_the_targets(spark):
     rng = random.Random(2)
     rows = []
