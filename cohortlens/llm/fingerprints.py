@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from cohortlens.llm.blocks import id_and_text, save, summed_counts
 from cohortlens.llm.textops import arrow_text, group_bounds, ranges, slices, sliding_min, span_hashes
 
-WINDOW = 32
-#: Neighbouring windows among which the most improbable one is chosen.
-NEIGHBOURS = 64
+#: Bytes in a window, the neighbouring windows among which the most improbable one is chosen,
+#: and the sizes of texts this serves. Short texts need small windows to have several features.
+#: The sizes overlap, so that a text has features in common with a slightly longer one.
+SCALES = [(5, 2, 0, 64), (8, 8, 32, 512), (32, 64, 0, None)]
 FILTER_BITS = 2048
 #: Features in a filter before the next one is started, and bits set for each.
 FILTER_FEATURES = 128
@@ -36,33 +37,47 @@ def byte_pair_information(docs: DataFrame) -> np.ndarray:
     return np.minimum(-16 * np.log2(counts / counts.sum(1, keepdims=True)), 255).astype(np.int64).reshape(-1)
 
 
+def _windows(data: np.ndarray, offsets: np.ndarray, information: np.ndarray, window: int,
+             neighbours: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of the most improbable windows of each text that holds enough of them."""
+    if len(data) < window + neighbours - 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    wide = data.astype(np.int64)
+    told = np.concatenate([[0], np.cumsum(information[(wide[:-1] << 8) | wide[1:]])])
+    rarity = told[window - 1:] - told[:len(told) - window + 1]  # of the pairs within a window
+    # rarest first, then by content, so that the choice does not depend on the place
+    start = np.arange(len(rarity))
+    hashes = span_hashes(data, start, start + window)
+    order = ((np.uint64(1 << 14) - rarity.astype(np.uint64)) << np.uint64(48)) | (hashes >> np.uint64(16))
+    best = sliding_min(order, neighbours)
+    heads = group_bounds(best)
+    begin = heads[:-1]
+    place = np.searchsorted(offsets, begin, "right") - 1
+    # a run of equal choices may start in the text before; look at its part inside each text
+    last = np.searchsorted(offsets, heads[1:] - 1, "right") - 1
+    count = last - place + 1
+    owner = ranges(place, count)
+    low = np.maximum(np.repeat(begin, count), offsets[owner])
+    high = np.minimum(np.repeat(heads[1:] - 1, count), offsets[owner + 1] - window - neighbours + 1)
+    inside = low <= high
+    return owner[inside], np.repeat(best[begin], count)[inside]
+
+
 def _features(data: np.ndarray, offsets: np.ndarray, information: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and hash of each selected window, in text order."""
+    """Text number and hash of each selected window, in text order; a text of a few bytes is one window."""
     size = np.diff(offsets)
-    short = np.flatnonzero((size > 0) & (size < WINDOW + NEIGHBOURS - 1))
-    text = [short]
-    found = [span_hashes(data, offsets[short], offsets[short + 1])]
-    if len(data) >= WINDOW + NEIGHBOURS - 1:
-        wide = data.astype(np.int64)
-        told = np.concatenate([[0], np.cumsum(information[(wide[:-1] << 8) | wide[1:]])])
-        rarity = told[WINDOW - 1:] - told[:len(told) - WINDOW + 1]  # of the pairs within a window
-        # rarest first, then by content, so that the choice does not depend on the place
-        start = np.arange(len(rarity))
-        hashes = span_hashes(data, start, start + WINDOW)
-        order = ((np.uint64(1 << 14) - rarity.astype(np.uint64)) << np.uint64(48)) | (hashes >> np.uint64(16))
-        best = sliding_min(order, NEIGHBOURS)
-        heads = group_bounds(best)
-        begin = heads[:-1]
-        place = np.searchsorted(offsets, begin, "right") - 1
-        # a run of equal choices may start in the text before; look at its part inside each text
-        last = np.searchsorted(offsets, heads[1:] - 1, "right") - 1
-        count = last - place + 1
-        owner = ranges(place, count)
-        low = np.maximum(np.repeat(begin, count), offsets[owner])
-        high = np.minimum(np.repeat(heads[1:] - 1, count), offsets[owner + 1] - WINDOW - NEIGHBOURS + 1)
-        inside = low <= high
-        text.append(owner[inside])
-        found.append(np.repeat(best[begin], count)[inside])
+    tiny = np.flatnonzero((size > 0) & (size < sum(SCALES[0][:2]) - 1))
+    text, found = [tiny], [span_hashes(data, offsets[tiny], offsets[tiny + 1])]
+    for window, neighbours, least, below in SCALES:
+        if below is None:
+            owner, best = _windows(data, offsets, information, window, neighbours)
+        else:
+            some = np.flatnonzero((size >= least) & (size < below))
+            part = data[ranges(offsets[some], size[some])]
+            owner, best = _windows(part, np.concatenate([[0], np.cumsum(size[some])]), information, window, neighbours)
+            owner = some[owner]
+        text.append(owner)
+        found.append(best)
     text, found = np.concatenate(text), np.concatenate(found)
     by = np.argsort(text, kind="stable")
     return text[by], found[by]

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cohortlens.llm.cover_tree import nearest_by_inner_product
-from cohortlens.llm.fingerprints import fingerprint_with_next
+from cohortlens.llm.fingerprints import digests, fingerprint_with_next, likeness
 from cohortlens.llm.packing import best_pattern, pack_documents, solve_patterns
 from cohortlens.llm.token_ids import tokenizer_json
 from cohortlens.llm.token_matrix import best_fit_decreasing, token_matrix
@@ -120,6 +120,19 @@ def test_fingerprints_compare_with_edit_and_next(spark):
     assert fingerprint_with_next(documents(spark, rows).where("doc_id < -1")).count() == 0
 
 
+def test_short_texts_are_like_their_edited_copies(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(3, 8)))
+    rows = [(i, " ".join(word() for _ in range(rng.randint(4, 40)))) for i in range(200)]
+    got = fingerprint_with_next(documents(spark, rows)).collect()
+    assert min(r.near_edited for r in got) > 0.3 and np.mean([r.near_edited for r in got]) > 0.6
+    assert np.mean([r.near_next for r in got]) < 0.1
+    text = np.frombuffer(" ".join(word() for _ in range(200)).encode(), np.uint8)
+    for n in range(12, 700):
+        a, b = (digests(text[:k], np.array([0, k]), np.full(1 << 16, 9))[0] for k in (n, n + 3))
+        assert likeness(a, b) > 0.6
+
+
 def test_folding_undoes_disguises():
     table = _Fold()
     assert fold("1Dіоt, Tr4$h!\nCAFÉ", table) == " idiot trash cafe "
