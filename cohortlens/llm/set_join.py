@@ -16,6 +16,10 @@ from cohortlens.llm.textops import (arrow_text, group_bounds, lower_ascii, mix,
 
 #: Documents of a candidate group that are compared in one task; larger groups are compared in pairs of parts.
 GROUP_DOCS = 4000
+#: Bytes of text of a candidate group that are compared in one task, likewise.
+GROUP_BYTES = 16 << 20
+#: Bytes of text whose signatures meet in one task, on average.
+SHARD_BYTES = 48 << 20
 #: Sets in one block of the inverted index.
 INDEX_SETS = 256
 
@@ -156,6 +160,25 @@ def _small_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndar
         label = new
 
 
+def comparison_tasks(groups: DataFrame, lengths: DataFrame, tasks: int) -> DataFrame:
+    """(id, component, team, task): the documents whose texts meet, from (id, component) and (id, n_bytes).
+
+    The small groups share ``tasks`` tasks. A group of many documents or bytes is dealt into
+    parts, and every two parts meet in a task of their own.
+    """
+    groups = groups.join(lengths.groupBy("id").agg(F.sum("n_bytes").alias("n_bytes")), "id")
+    excess = F.greatest(F.count("*") / GROUP_DOCS, F.sum("n_bytes") / GROUP_BYTES)
+    sizes = groups.groupBy("component").agg(
+        F.when(excess > 1, F.least(F.ceil(2 * excess), F.count("*"))).otherwise(1).cast("int").alias("parts"))
+    own, other = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.col("other")
+    return (groups.join(sizes, "component").withColumn("own", own)
+            .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+            .withColumn("pair", F.struct(F.least("own", other), F.greatest("own", other)))
+            .select("id", "component", F.xxhash64("component", "pair").alias("team"),
+                    F.when(F.col("parts") > 1, F.xxhash64("component", "pair"))
+                    .otherwise(F.pmod(F.xxhash64("component"), F.lit(tasks))).alias("task")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     percent: int = 80) -> DataFrame:
     """(id, n_shingles, component) of every document.
@@ -171,14 +194,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signatures give groups of candidates, whose texts then meet in one task each.
     """
     source = id_and_text(docs, id_col, text_col)
-    # few shards: a document meets its candidates once in each
-    shards = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, data, offsets in text_slices(batches):
             shingle, bounds = shingle_sets(data, offsets, words)
             x, y = _set_hashes(shingle, bounds)
             yield pa.record_batch({"id": pa.array(ids), "n_shingles": pa.array(np.diff(bounds)),
+                                   "n_bytes": pa.array(np.diff(offsets)),
                                    "x": pa.array(x.view(np.int64)), "y": pa.array(y.view(np.int64))})
 
     def sign(batches):
@@ -219,10 +241,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         node, least = _small_components(first[np.repeat(count > 1, count)], ids[order][np.repeat(count > 1, count)])
         return pa.table({"a": pa.array(node), "b": pa.array(least)})
 
-    measured = save(source.mapInArrow(measure, "id long, n_shingles long, x long, y long"), "sets")
+    measured = save(source.mapInArrow(measure, "id long, n_shingles long, n_bytes long, x long, y long"), "sets")
     classes = measured.where("n_shingles > 0").groupBy("n_shingles", "x", "y").agg(F.min("id").alias("same"))
     measured = save(measured.join(classes, ["n_shingles", "x", "y"], "left")
-                    .select("id", "n_shingles", F.coalesce("same", "id").alias("same")), "sets")
+                    .select("id", "n_shingles", "n_bytes", F.coalesce("same", "id").alias("same")), "sets")
+    # few shards, as a document meets its candidates once in each, but enough for the text there is
+    n_bytes = measured.agg(F.sum("n_bytes")).first()[0] or 0
+    shards = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4, -(-n_bytes // SHARD_BYTES))
 
     edges = (source.mapInArrow(sign, "shard int, found binary, ids binary").groupBy("shard")
              .applyInArrow(meet, "a long, b long").where("a <> b").distinct())
@@ -231,16 +256,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         edges = edges.join(same.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("same", end)
     groups = components(edges)
 
-    # the texts of each group meet; a large group is dealt into parts, and every two parts meet
-    sizes = groups.groupBy("component").count().select(
-        "component", F.when(F.col("count") > GROUP_DOCS, F.ceil(2 * F.col("count") / GROUP_DOCS)).otherwise(1).cast("int").alias("parts"))
-    own, other = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.col("other")
-    placed = (groups.join(sizes, "component").withColumn("own", own)
-              .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
-              .withColumn("pair", F.struct(F.least("own", other), F.greatest("own", other)))
-              .select("id", "component", F.xxhash64("component", "pair").alias("team"),
-                      F.when(F.col("parts") > 1, F.xxhash64("component", "pair"))
-                      .otherwise(F.pmod(F.xxhash64("component"), F.lit(16 * shards))).alias("task")))
+    placed = comparison_tasks(groups, measured.select("id", "n_bytes"), 16 * shards)
 
     def compare(table: pa.Table) -> pa.Table:
         ids, team = np.asarray(table.column("id")), np.asarray(table.column("team"))

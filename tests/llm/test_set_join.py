@@ -5,7 +5,7 @@ import numpy as np
 
 from cohortlens.llm import set_join
 from cohortlens.llm.components import components
-from cohortlens.llm.set_join import linked_sets, near_duplicates
+from cohortlens.llm.set_join import comparison_tasks, linked_sets, near_duplicates
 from tests.llm.frames import documents, repeated_texts, sentence
 
 
@@ -50,6 +50,23 @@ def test_components_match_all_pairs(spark, monkeypatch):
     assert near_duplicates(documents(spark, rows).where("doc_id < -9")).count() == 0
 
 
+def test_few_long_texts_are_compared_in_parts(spark, monkeypatch):
+    groups = spark.range(300).selectExpr("id", "0L AS component")
+    placed = comparison_tasks(groups, groups.selectExpr("id", "1L << 20 AS n_bytes"), 8).collect()
+    tasks: dict = {}
+    for r in placed:
+        tasks.setdefault(r.task, set()).add(r.id)
+    assert max(map(len, tasks.values())) < 40  # MB of text
+    together = {(a, b) for ids in tasks.values() for a in ids for b in ids}
+    assert len(together) == 300 * 300
+
+    monkeypatch.setattr(set_join, "GROUP_BYTES", 3000)
+    monkeypatch.setattr(set_join, "SHARD_BYTES", 20_000)
+    rows = edited_copies(3)
+    got = near_duplicates(documents(spark, rows).repartition(4), words=4, percent=85).collect()
+    assert {r.id: (r.n_shingles, r.component) for r in got} == expected(rows, 4, 85)
+
+
 def test_linked_sets_with_many_blocks(monkeypatch):
     monkeypatch.setattr(set_join, "INDEX_SETS", 5)
     rng = np.random.default_rng(0)
