@@ -7,12 +7,12 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.blocks import id_and_text, save, summed_counts
+from cohortlens.llm.blocks import id_and_text, summed_counts
 from cohortlens.llm.textops import arrow_text, group_bounds, ranges, slices, sliding_min, span_hashes
 
 #: Bytes in a window, the neighbouring windows among which the most improbable one is chosen,
@@ -129,7 +129,7 @@ def _compare(texts: list[str], information: np.ndarray) -> dict[str, pa.Array]:
     own, changed = prints[:n + 1], prints[n + 1:]
     shown = lambda xs: pa.array([base64.b64encode(x.tobytes()).decode() for x in xs], pa.string())
     return {"n_chars": pa.array([len(t) for t in texts[:-1]], pa.int64()),
-            "edited": pa.array(edited, pa.string()),
+            "edited_sha256": pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited], pa.string()),
             "fingerprint": shown(own[:n]), "edited_fingerprint": shown(changed),
             "near_edited": pa.array([likeness(x, y) for x, y in zip(own, changed)], pa.float64()),
             "near_next": pa.array([likeness(x, y) for x, y in zip(own, own[1:])], pa.float64())}
@@ -147,54 +147,61 @@ def fingerprint_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str
     docs = id_and_text(docs, id_col, text_col).withColumn("text", F.coalesce("text", F.lit("")))
     information = byte_pair_information(docs)
     result = ("id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-              "near_edited double, near_next double, head string, tail string, part int")
-    names = ("n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+              "near_edited double, near_next double")
 
     def rows(ids: list[int], texts: list[str]) -> pa.RecordBatch:
-        found = _compare(texts, information)
-        found["edited_sha256"] = pa.array([hashlib.sha256(t.encode()).hexdigest() for t in found["edited"].to_pylist()], pa.string())
-        return pa.record_batch({"id": pa.array(ids, pa.int64())} | {c: found[c] for c in names})
+        return pa.record_batch({"id": pa.array(ids, pa.int64())} | _compare(texts, information))
 
     def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-
-        def padded(batch, head=None, tail=None):
-            n = batch.num_rows
-            return pa.record_batch({c: batch.column(c) for c in batch.schema.names} | {
-                "head": pa.array([head] * n, pa.string()), "tail": pa.array([tail] * n, pa.string()), "part": pa.array([part] * n, pa.int32())})
-
-        ids, texts, first, size = [], [], None, 0
+        ids, texts, size = [], [], 0
         for batch in batches:
             for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                first = text if first is None else first
                 ids.append(i)
                 texts.append(text)
                 size += len(text)
                 if size > 2 << 20 and len(ids) > 1:
-                    yield padded(rows(ids[:-1], texts))
+                    yield rows(ids[:-1], texts)
                     ids, texts, size = ids[-1:], texts[-1:], len(text)
         if len(ids) > 1:
-            yield padded(rows(ids[:-1], texts))
-        if ids:  # the last text of the range still needs the first one of the next range
-            none = {c: pa.nulls(1, t) for c, t in zip(names, (pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64()))}
-            yield padded(pa.record_batch({"id": pa.array(ids[-1:], pa.int64())} | none), first, texts[-1])
-
-    ranged = docs.repartitionByRange("id", "text").sortWithinPartitions("id", "text")
-    done = save(ranged.mapInArrow(within, result), "fingerprints")
-    ends = done.where("tail IS NOT NULL")
-    order = ends.select("part", F.lead("part").over(Window.orderBy("part")).alias("after"),
-                        F.min("part").over(Window.partitionBy()).alias("least"))
-    heads = ends.select(F.col("part").alias("after"), F.col("head").alias("next"))
-    pairs = (ends.select("id", "tail", "part").join(order, "part")
-             .withColumn("after", F.coalesce("after", "least")).join(heads, "after").select("id", "tail", "next"))
+            yield rows(ids[:-1], texts)
 
     def across(batches):
         for batch in batches:
             for i, tail, after in zip(*(c.to_pylist() for c in batch.columns)):
                 yield rows([i], [tail, after])
 
-    kinds = result.split(", head")[0]
-    return done.where("tail IS NULL").select("id", *names).unionByName(pairs.mapInArrow(across, kinds))
+    parts, placed = in_ranges(docs)
+    inner = (placed.repartitionById(parts, "part").select("id", "text").sortWithinPartitions("id", "text")
+             .mapInArrow(within, result))
+    return inner.unionByName(_range_ends(docs, placed).mapInArrow(across, result))
+
+
+def in_ranges(docs: DataFrame) -> tuple[int, DataFrame]:
+    """The number of ranges of ids with about as many rows each, and the rows with their range as ``part``.
+
+    Only one id per range reaches the driver.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = docs.agg(F.percentile_approx("id", [k / parts for k in range(1, parts)] or [1.0], 20 * parts)).first()[0] or []
+    cuts = np.unique(np.array(cuts, np.int64))
+
+    @F.pandas_udf("int")
+    def part(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, ids.to_numpy()).astype(np.int32))
+
+    return parts, docs.withColumn("part", part("id"))
+
+
+def _range_ends(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """(id, tail, next): the last document of each range, its text and that of the first one of the next range."""
+    ends = placed.groupBy("part").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    after = F.coalesce(F.lead("first").over(Window.orderBy("part")), F.min("first").over(Window.partitionBy()))
+    wanted = ends.select("last", after.alias("after"))  # one row per range
+    wanted = wanted.select("last", F.explode(F.array(
+        F.struct(F.col("last").alias("id"), F.lit(True).alias("own")),
+        F.struct(F.col("after").alias("id"), F.lit(False).alias("own")))).alias("end")).select("last", "end.*")
+    return (docs.join(F.broadcast(wanted), "id").groupBy("last")
+            .agg(F.max(F.when(F.col("own"), F.col("text"))).alias("tail"), F.min(F.when(~F.col("own"), F.col("text"))).alias("next")))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
