@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
@@ -33,7 +35,8 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str])
     """(id, n_tokens, p): white-space tokens of each text of (id, text), and its chance of each domain.
 
     ``labelled`` has (id, domain). A logistic regression on hashed words and on the shares
-    of capitals and signs learns from at most ``LABELLED_ROWS`` of them.
+    of capitals and signs learns from at most ``LABELLED_ROWS`` of them. Rare words aren't
+    scaled up, as they would then be learnt by heart.
     """
     known = (labelled.where(F.col("domain").isin(domains)).orderBy(F.xxhash64("id"), "id").limit(LABELLED_ROWS)
              .withColumn("label", F.array_position(F.array(*map(F.lit, domains)), F.col("domain")).cast("double") - 1))
@@ -46,7 +49,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str])
     model = Pipeline(stages=[
         SQLTransformer(statement=_SHAPE), HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_SLOTS, binary=True),
         VectorAssembler(inputCols=["counts", "capitals", "signs"], outputCol="features"),
-        LogisticRegression(maxIter=30, regParam=0.001, family="multinomial")]).fit(rows)
+        LogisticRegression(maxIter=30, regParam=0.001, standardization=False, family="multinomial")]).fit(rows)
     p = vector_to_array("probability")
     padded = F.array(*[F.coalesce(F.get(p, F.lit(k)), F.lit(0.0)) for k in range(len(domains))])
     return model.transform(docs).select("id", n_tokens.alias("n_tokens"), padded.alias("p"))
@@ -66,53 +69,75 @@ def _solve(a: list[list[float]], b: list[float]) -> list[float]:
     return out
 
 
-def _rate(steps: list[list[float]]) -> Column:
-    """A document's rate after projected steps from 1: each lowers it by p . step, never below 0."""
+def _rate(steps: list[list[float]], most: float) -> Column:
+    """A document's rate after projected steps from 1: each lowers it by p . step, within 0 and ``most``."""
     if not steps:
         return F.lit(1.0)
     moves = F.array(*[F.array(*map(F.lit, s)) for s in steps])
-    return F.aggregate(moves, F.lit(1.0), lambda rate, s: F.greatest(F.lit(0.0), rate - F.aggregate(
-        F.zip_with("p", s, lambda x, y: x * y), F.lit(0.0), lambda t, x: t + x)))
+    return F.aggregate(moves, F.lit(1.0), lambda rate, s: F.least(F.lit(float(most)), F.greatest(
+        F.lit(0.0), rate - F.aggregate(F.zip_with("p", s, lambda x, y: x * y), F.lit(0.0), lambda t, x: t + x))))
 
 
-def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-4) -> DataFrame:
-    """Add a nonnegative ``rate`` to (id, n_tokens, p), so that domain totals match the targets.
+def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-4,
+              most: float = float("inf")) -> DataFrame:
+    """Add a ``rate`` of 0 to ``most`` to (id, n_tokens, p), so that domain totals match the targets.
 
     The expected tokens of domain k are sum(rate * n_tokens * p[k]). Their squared distance
     from ``targets`` is lowered by projected gradient steps, scaled by the second moments of
-    p. A step is one aggregation over all documents; only as many sums as there are domains
-    (squared) reach the driver. Targets that cannot be met are met as nearly as the steps get.
+    p as long as that leads nearer, and plain ones of growing length after that. A step is one aggregation over all documents; only as many sums as there are domains
+    (squared) reach the driver. Targets that cannot be met are met as nearly as the steps get;
+    no step that leads away is kept.
     """
     k, total = range(len(targets)), sum(targets) or 1.0
     at = lambda i: F.col("p")[i]
+
+    def totals(steps: list[list[float]]) -> tuple[list[float], list[list[float]], float]:
+        """Distance from each target, and the second moments of p over documents in use and (summed) over all."""
+        rated = members.withColumn("rate", _rate(steps, most))
+        share = F.col("n_tokens") / total
+        on = share * (F.col("rate") > 0).cast("double")
+        sums = rated.agg(*[F.sum(F.col("rate") * share * at(i)).alias(f"s{i}") for i in k],
+                         *[F.sum(on * at(i) * at(j)).alias(f"m{i}_{j}") for i in k for j in k],
+                         F.sum(share * sum(at(i) * at(i) for i in k)).alias("size")).first()
+        return ([(sums[f"s{i}"] or 0.0) - targets[i] / total for i in k],
+                [[(sums[f"m{i}_{j}"] or 0.0) + 1e-6 * (i == j) for j in k] for i in k], sums["size"] or 1.0)
+
     steps: list[list[float]] = []
-    nearest = float("inf")
+    gap, moments, size = totals(steps)
+    far, scale, length = math.hypot(*gap), 1.0, 1.0
     for _ in range(STEPS):
-        rated = members.withColumn("rate", _rate(steps))
-        on = F.col("n_tokens") * (F.col("rate") > 0).cast("double") / total
-        sums = rated.agg(*[F.sum(F.col("rate") * F.col("n_tokens") * at(i)).alias(f"s{i}") for i in k],
-                         *[F.sum(on * at(i) * at(j)).alias(f"m{i}_{j}") for i in k for j in k]).first()
-        gap = [((sums[f"s{i}"] or 0.0) - targets[i]) / total for i in k]
-        if max(map(abs, gap)) < tolerance or max(map(abs, gap)) > 0.99 * nearest:
+        if far < tolerance:
+            break
+        scaled = scale > 0.05
+        step = [scale * x for x in _solve(moments, gap)] if scaled else [length * g / size for g in gap]
+        new_gap, new_moments, _ = totals(steps + [step])
+        new = math.hypot(*new_gap)
+        if new < 0.99 * far:
+            steps.append(step)
+            gap, moments, far = new_gap, new_moments, new
+            length *= 1 if scaled else 2
+        elif scaled:
+            scale /= 4
+        elif length > 1:
+            length = max(1.0, length / 4)
+        else:  # a plain gradient step of this length never leads away, so the end is reached
             break
-        nearest = max(map(abs, gap))
-        steps.append(_solve([[(sums[f"m{i}_{j}"] or 0.0) + 1e-6 * (i == j) for j in k] for i in k], gap))
-    return members.withColumn("rate", _rate(steps))
+    return members.withColumn("rate", _rate(steps, most))
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, headroom: float = HEADROOM,
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                  most: float = float("inf"), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_tokens, p, rate): how often to use each document for the target domain weights.
 
     ``labelled`` has (id, domain); the first domain of ``targets`` sets the budget, which is
-    ``headroom`` times its expected tokens. Null texts are empty and have a rate too. Rows
+    ``headroom`` times its expected tokens. No rate exceeds ``most``. Null texts are empty and have a rate too. Rows
     without an id are left out; repeated rows are rated alike. With no tokens, rates are 1.
     """
     texts = id_and_text(docs, id_col, text_col).withColumn("text", F.coalesce("text", F.lit("")))
     members = save(domain_posteriors(texts, labelled, list(targets)), "domains")
     first = members.agg(F.sum(F.col("n_tokens") * F.col("p")[0])).first()[0] or 0.0
     weights = list(targets.values())
-    return fit_rates(members, [headroom * first * w / weights[0] for w in weights])
+    return fit_rates(members, [headroom * first * w / weights[0] for w in weights], most=most)
 
 
 def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,9 +33,14 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return gram[inner]
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney discounts for counts of 0, 1, 2 and 3 or more."""
-    n = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].astype(float)
+def rare_counts(counts: np.ndarray) -> np.ndarray:
+    """How many of the counts are 1, 2, 3 and 4."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+
+
+def discounts(rare: np.ndarray) -> np.ndarray:
+    """Modified Kneser-Ney discounts for counts of 0, 1, 2 and 3 or more, from ``rare_counts`` of all n-grams."""
+    n = np.asarray(rare, float)
     if (n == 0).any():
         return np.array([0, 0.5, 0.75, 0.9])
     y = n[0] / (n[0] + 2 * n[1])
@@ -43,9 +48,9 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.clip(cut, 0.05, [0.95, 1.9, 2.9])])
 
 
-def _level(gram: np.ndarray, count: np.ndarray, asked: np.ndarray, lower: np.ndarray) -> np.ndarray:
+def _level(gram: np.ndarray, count: np.ndarray, asked: np.ndarray, lower: np.ndarray, rare: np.ndarray) -> np.ndarray:
     """Interpolated probabilities of the asked n-grams, from sorted distinct n-grams and their counts."""
-    cut = discounts(count)
+    cut = discounts(rare)
     context = gram >> 8
     heads = group_bounds(context)
     total = np.add.reduceat(count, heads[:-1])
@@ -59,28 +64,33 @@ def _level(gram: np.ndarray, count: np.ndarray, asked: np.ndarray, lower: np.nda
     return np.where(known, higher, lower)
 
 
-def log_probabilities(gram: np.ndarray, count: np.ndarray, asked: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+def level_counts(gram: np.ndarray, count: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of an order and how often they count, from those of the highest order.
+
+    Below the highest order, an n-gram counts as often as different bytes come before it.
+    """
+    if order == ORDER:
+        return gram, count
+    keep = (1 << (8 * order)) - 1
+    return np.unique(np.unique(gram & ((keep << 8) | 255)) & keep, return_counts=True)
+
+
+def log_probabilities(gram: np.ndarray, count: np.ndarray, asked: np.ndarray, pairs: np.ndarray,
+                      rare: np.ndarray) -> np.ndarray:
     """Log2 probability of the last byte of each asked n-gram after the others.
 
     ``gram`` holds the sorted distinct trained n-grams that end in the same byte triples as
-    the asked ones; ``pairs`` the continuation counts of byte pairs. Below the highest
-    order, an n-gram counts as often as different bytes come before it.
+    the asked ones; ``pairs`` the continuation counts of byte pairs, and ``rare`` for the
+    orders from 3 on the ``rare_counts`` of the whole corpus.
     """
     single = pairs.reshape(256, 256).astype(bool).sum(0) + 0.5
     chance = (single / single.sum())[asked & 255]
     known = np.flatnonzero(pairs)
     if len(known):
-        chance = _level(known, pairs[known], asked & 0xFFFF, chance)
+        chance = _level(known, pairs[known], asked & 0xFFFF, chance, rare_counts(pairs[known]))
     for order in range(3, ORDER + 1):
-        if not len(gram):
-            break
-        keep = (1 << (8 * order)) - 1
-        if order == ORDER:
-            chance = _level(gram, count, asked, chance)
-        else:
-            longer = np.unique(gram & ((keep << 8) | 255))
-            seen, times = np.unique(longer & keep, return_counts=True)
-            chance = _level(seen, times, asked & keep, chance)
+        if len(gram):
+            chance = _level(*level_counts(gram, count, order), asked & ((1 << (8 * order)) - 1), chance, rare[order - 3])
     return np.log2(chance)
 
 
@@ -142,14 +152,44 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
         order = np.argsort(shard, kind="stable")
         return order, np.searchsorted(shard[order], np.arange(shards + 1))
 
+    def trained_counts(parts):
+        """N-grams to train on and their counts, once per slice that holds them."""
+        own, times = zip(*(np.unique(gram[train], return_counts=True) for gram, train, _, _ in parts))
+        return np.concatenate(own), np.concatenate(times)
+
+    def merged(trained, times):
+        order = np.argsort(trained)
+        heads = group_bounds(trained[order])
+        return trained[order][heads[:-1]], np.add.reduceat(times[order], heads[:-1]) if len(trained) else times
+
+    def own_counts(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["train"]:
+                    own, times = merged(*trained_counts(counted(row)))
+                    order, cuts = by_shard(own, spread)
+                    used = np.flatnonzero(np.diff(cuts))
+                    parts = [order[cuts[s]:cuts[s + 1]] for s in used]
+                    yield pa.record_batch({"shard": pa.array(used, pa.int32()),
+                                           "trained": pa.array([squeeze(own[x]) for x in parts], pa.binary()),
+                                           "times": pa.array([squeeze(times[x]) for x in parts], pa.binary())})
+
+    def count_rare(table):
+        gram, count = merged(*(np.concatenate([expand(x, "i8") for x in table.column(c).to_pylist()]) for c in ("trained", "times")))
+        found = np.concatenate([rare_counts(level_counts(gram, count, order)[1]) for order in range(3, ORDER + 1)])
+        return pa.table({"place": pa.array(np.arange(len(found))), "n": pa.array(found)})
+
+    # the discounts must not depend on how the n-grams are dealt to shards
+    spread = max(1, blocks.count() // 4)
+    rare = np.zeros((ORDER - 2, 4), np.int64)
+    for r in (blocks.mapInArrow(own_counts, "shard int, trained binary, times binary").groupBy("shard")
+              .applyInArrow(count_rare, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect()):
+        rare.flat[r.place] = r.n
+
     def ask(row, shards):
-        held, own, times = [], [], []
-        for gram, train, _, _ in counted(row):
-            held.append(np.unique(gram))
-            a, b = np.unique(gram[train], return_counts=True)
-            own.append(a)
-            times.append(b)
-        held, own, times = np.unique(np.concatenate(held)), np.concatenate(own), np.concatenate(times)
+        parts = list(counted(row))
+        held = np.unique(np.concatenate([np.unique(gram) for gram, _, _, _ in parts]))
+        own, times = trained_counts(parts)
         order, starts = by_shard(held, shards)
         trained, cuts = by_shard(own, shards)
         for s in np.flatnonzero(np.diff(starts)):
@@ -160,12 +200,9 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
         rows = table.to_pylist()
         trained = np.concatenate([expand(r["trained"], "i8") for r in rows])
         times = np.concatenate([expand(r["times"], "i8") for r in rows])
-        order = np.argsort(trained)
-        heads = group_bounds(trained[order])
-        gram = trained[order][heads[:-1]]
-        count = np.add.reduceat(times[order], heads[:-1]) if len(gram) else times
+        gram, count = merged(trained, times)
         for r in rows:
-            found = log_probabilities(gram, count, expand(r["asked"], "i8"), pairs)
+            found = log_probabilities(gram, count, expand(r["asked"], "i8"), pairs, rare)
             yield r["block"], r["shard"], squeeze(found.astype(np.float32))
 
     def finish(row, answers, shards):
@@ -196,19 +233,21 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     is per byte, each text being averaged with ``PRIOR_BYTES`` of text of average perplexity.
     A language without trusted documents (or a null one) takes the threshold over all of
     them; with no trusted documents at all, everything is kept. Null and empty texts score
-    as average. Rows without an id are left out.
+    as average. Rows without an id are left out; every other row has one result, and rows
+    that repeat an id count as of one language, the first by name.
     """
     scored = save(perplexities(docs, trusted, id_col, text_col), "perplexity")
     checked = scored.where("held_out")
     total = checked.agg(F.sum("bits") / F.sum("n_bytes")).first()[0] or 0.0
     perplexity = F.pow(2.0, (F.col("bits") + PRIOR_BYTES * total) / (F.col("n_bytes") + PRIOR_BYTES))
-    lang = docs.select(docs[id_col].cast("long").alias("id"), docs[lang_col].cast("string").alias("lang"))
+    lang = (docs.select(docs[id_col].cast("long").alias("id"), docs[lang_col].cast("string").alias("lang"))
+            .groupBy("id").agg(F.min("lang").alias("lang")))
     level = F.percentile("perplexity", F.lit(quantile), F.col("count")).alias("threshold")
     ranked = (checked.withColumn("perplexity", F.ceil(perplexity * 10_000) / 10_000).join(lang, "id")
               .groupBy("lang", "perplexity").count())
     limits = ranked.where("lang IS NOT NULL").groupBy("lang").agg(level)
     overall = ranked.agg(level).first().threshold
-    return (scored.withColumn("perplexity", perplexity).join(lang.distinct(), "id").join(limits, "lang", "left")
+    return (scored.withColumn("perplexity", perplexity).join(lang, "id").join(limits, "lang", "left")
             .withColumn("threshold", F.coalesce("threshold", F.lit(overall).cast("double")))
             .select("id", "lang", "perplexity", "threshold",
                     F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("keep")))
