@@ -7,11 +7,11 @@ matrix. Scaling, assignment and projection run as column expressions.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -67,58 +67,139 @@ def feature_vectors(matrix: CourseMatrix, column: str = "features") -> DataFrame
 
 @dataclass
 class Clustering:
-    model: object
+    centres: np.ndarray
     cost: float
     seed: int
 
 
-def kmeans_fits(vectors: DataFrame, ks: list[int], seed: int = 42, starts: int = 10,
-                max_iter: int = 300, tol: float = 1e-4, parallelism: int = 10
-                ) -> list[tuple[int, Clustering]]:
-    """Every (k, start) k-means|| fit (Euclidean), start ``i`` seeded ``seed + i``.
+def _rows(batch: pa.RecordBatch) -> np.ndarray:
+    return np.asarray(batch.column("v").flatten(), float).reshape(batch.num_rows, -1)
 
-    Every fit is independent, so all of them are submitted as concurrent
-    Spark jobs from one pool (as ``CrossValidator`` does with its
-    ``parallelism``); on a small course matrix each fit is a chain of short
-    jobs, so overlapping them is what keeps the executors busy. The result
-    is in (k, start) order whatever order the fits finish in.
-    """
-    def fit(task: tuple[int, int]) -> tuple[int, Clustering]:
-        k, i = task
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol, featuresCol="features",
-                       predictionCol="raw_cluster").fit(vectors)
-        return k, Clustering(model, model.summary.trainingCost, seed + i)
 
-    tasks = [(k, i) for k in ks for i in range(starts)]
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        return list(pool.map(fit, tasks))
+def _squared(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances of all rows to all centres."""
+    return ((x[:, None] - centres[None]) ** 2).sum(2)
+
+
+def _chance(keys: np.ndarray, seed: int) -> np.ndarray:
+    """An even draw from 0 to 1 for each key; the same one wherever the row is."""
+    x = keys.astype(np.uint64) ^ np.uint64((seed * 0x9E3779B97F4A7C15) % (1 << 64))
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return ((x >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)
 
 
-def best_kmeans_per_k(vectors: DataFrame, ks: list[int], seed: int = 42, starts: int = 10,
-                      max_iter: int = 300, tol: float = 1e-4, parallelism: int = 10
-                      ) -> dict[int, Clustering]:
-    """For each k, the lowest-cost of ``starts`` seeded k-means|| runs.
+def first_centres(points: DataFrame, k: int, seeds: list[int]) -> list[np.ndarray]:
+    """``k`` rows of (key, v) for each seed, each drawn by its squared distance from those before.
 
-    The winner per k does not depend on the order in which fits finish:
-    ties in cost go to the smaller seed.
+    One pass adds a centre for all seeds. A task offers its best draw per seed (the least
+    -log(chance) / weight), which gives the same rows however they are partitioned. The first
+    j of them are a start for j clusters. Fewer rows are returned where all rows are centres.
     """
+    centres: list[np.ndarray] = [np.zeros((0, 0))] * len(seeds)
+    for nth in range(k):
+        def offer(batches):
+            best: dict = {}
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                x, keys = _rows(batch), np.asarray(batch.column("key"), np.int64)
+                for i, seed in enumerate(seeds):
+                    weight = _squared(x, centres[i]).min(1) if nth else np.ones(len(x))
+                    with np.errstate(divide="ignore"):
+                        draw = -np.log(_chance(keys, seed * 1009 + nth)) / weight
+                    at = int(np.lexsort((keys, draw))[0])
+                    if np.isfinite(draw[at]):
+                        best[i] = min(best.get(i, (np.inf, 0, None)), (float(draw[at]), int(keys[at]), x[at].tolist()))
+            if best:
+                yield pa.record_batch({"start": pa.array(list(best), pa.int32()),
+                                       "best": pa.array([dict(zip(("draw", "key", "v"), b)) for b in best.values()],
+                                                        pa.struct({"draw": pa.float64(), "key": pa.int64(), "v": pa.list_(pa.float64())}))})
+
+        found = (points.mapInArrow(offer, "start int, best struct<draw: double, key: long, v: array<double>>")
+                 .groupBy("start").agg(F.min("best").alias("best")).collect())
+        for r in found:
+            row = np.array([r["best"]["v"]])
+            centres[r["start"]] = np.concatenate([centres[r["start"]], row]) if nth else row
+    return centres
+
+
+def kmeans_fits(points: DataFrame, ks: list[int], seed: int = 42, starts: int = 10, max_iter: int = 300,
+                tol: float = 1e-4) -> list[tuple[int, Clustering]]:
+    """Every (k, start) k-means fit (Euclidean) of the rows (key, v), start ``i`` seeded ``seed + i``.
+
+    All fits advance together: a pass over the rows assigns them to the centres of every
+    unfinished fit and returns their sums, so the number of jobs is that of the slowest fit.
+    A fit is finished when no centre moves by more than ``tol``. A centre without rows
+    stays. The cost is the sum of squared distances to the nearest final centre. With no
+    rows there are no fits.
+    """
+    seeds = [seed + i for i in range(starts)]
+    begun = first_centres(points, max(ks), seeds)
+    if not begun[0].size:
+        return []
+    tasks = [(k, i) for k in ks for i in range(starts)]
+    centres = [begun[i][:k] for k, i in tasks]
+    costs, moving = [0.0] * len(tasks), list(range(len(tasks)))
+    for _ in range(max_iter + 1):
+        at = np.cumsum([0] + [centres[t].shape[0] * (centres[t].shape[1] + 1) + 1 for t in moving])
+
+        def add(batches):
+            total = np.zeros(at[-1])
+            for batch in batches:
+                if batch.num_rows:
+                    x = np.column_stack([_rows(batch), np.ones(batch.num_rows)])
+                    for t, a, b in zip(moving, at, at[1:]):
+                        gap = _squared(x[:, :-1], centres[t])
+                        member = np.zeros(gap.shape)
+                        member[np.arange(len(x)), gap.argmin(1)] = 1
+                        total[a:b - 1] += (member.T @ x).reshape(-1)
+                        total[b - 1] += gap.min(1).sum()
+            yield pa.record_batch({"place": pa.array(np.arange(len(total))), "total": pa.array(total)})
+
+        total = np.zeros(at[-1])
+        for r in (points.mapInArrow(add, "place long, total double").groupBy("place").agg(F.sum("total").alias("s")).collect()):
+            total[r["place"]] = r["s"]
+        still = []
+        for t, a, b in zip(moving, at, at[1:]):
+            sums = total[a:b - 1].reshape(len(centres[t]), -1)
+            costs[t] = float(total[b - 1])
+            new = np.where(sums[:, -1:] > 0, sums[:, :-1] / np.maximum(sums[:, -1:], 1), centres[t])
+            if np.sqrt(((new - centres[t]) ** 2).sum(1)).max() > tol:
+                still.append(t)
+                centres[t] = new
+        moving = still
+        if not moving:
+            break
+    return [(k, Clustering(centres[t], costs[t], seeds[i])) for t, (k, i) in enumerate(tasks)]
+
+
+def best_kmeans_per_k(points: DataFrame, ks: list[int], seed: int = 42, starts: int = 10,
+                      max_iter: int = 300, tol: float = 1e-4) -> dict[int, Clustering]:
+    """For each k, the lowest-cost of ``starts`` seeded runs; ties in cost go to the smaller seed."""
     best: dict[int, Clustering] = {}
-    for k, c in kmeans_fits(vectors, ks, seed, starts, max_iter, tol, parallelism):
+    for k, c in kmeans_fits(points, ks, seed, starts, max_iter, tol):
         if k not in best or (c.cost, c.seed) < (best[k].cost, best[k].seed):
             best[k] = c
     return best
 
 
-def best_kmeans(vectors: DataFrame, k: int, seed: int = 42, starts: int = 10,
-                max_iter: int = 300, tol: float = 1e-4, parallelism: int = 10) -> Clustering:
-    """The lowest-cost of ``starts`` seeded k-means|| runs, fitted concurrently."""
-    return best_kmeans_per_k(vectors, [k], seed, starts, max_iter, tol, parallelism)[k]
+def nearest_centre(clustering: Clustering | None, v: str | Column = "v") -> Column:
+    """The number of the centre nearest to an array column, ties to the smaller number."""
+    if clustering is None:
+        return F.lit(None).cast("int")
+    v = F.col(v) if isinstance(v, str) else v
+    gaps = F.array(*[F.aggregate(F.zip_with(v, F.lit(c.tolist()), lambda x, y: (x - y) * (x - y)), F.lit(0.0),
+                                 lambda t, x: t + x) for c in clustering.centres])
+    return (F.array_position(gaps, F.array_min(gaps)) - 1).cast("int")
 
 
 def numbered_clusters(assigned: DataFrame, key: str, raw: str = "raw_cluster") -> Column:
     """Cluster ids renumbered 0..k-1 in order of each cluster's smallest key."""
     firsts = assigned.groupBy(raw).agg(F.min(key).alias("first")).collect()
     order = sorted(firsts, key=lambda r: r["first"])
+    if not order:
+        return F.lit(None).cast("int")
     pairs = []
     for new_id, r in enumerate(order):
         pairs += [F.lit(r[raw]), F.lit(new_id)]
@@ -132,11 +213,13 @@ class Projection:
     explained: list[float]
 
 
-def fit_pca(vectors: DataFrame, k: int = 2) -> Projection:
-    """Top-k principal components of (already centred) vectors.
+def fit_pca(vectors: DataFrame, k: int = 2) -> Projection | None:
+    """Top-k principal components of (already centred) vectors; None if there are no vectors.
 
     Each component is signed so that its largest-magnitude loading is positive.
     """
+    if vectors.isEmpty():
+        return None
     model = PCA(k=k, inputCol="features", outputCol="pca").fit(vectors)
     pc = model.pc.toArray()
     signs = []
@@ -147,10 +230,18 @@ def fit_pca(vectors: DataFrame, k: int = 2) -> Projection:
     return Projection(model, signs, [float(v) for v in model.explainedVariance.toArray()])
 
 
-def project(projection: Projection, vectors: DataFrame, names: list[str]) -> list[Column]:
-    """Signed component scores as columns, given ``vectors`` transformed by the PCA."""
+def project(projection: Projection | None, vectors: DataFrame, names: list[str]) -> DataFrame:
+    """``vectors`` with their signed component scores as columns ``names``."""
+    if projection is None:
+        return vectors.withColumns({n: F.lit(None).cast("double") for n in names})
     arr = vector_to_array(F.col("pca"))
-    return [(arr[i] * F.lit(s)).alias(n) for i, (n, s) in enumerate(zip(names, projection.signs))]
+    return projection.model.transform(vectors).withColumns(
+        {n: arr[i] * F.lit(s) for i, (n, s) in enumerate(zip(names, projection.signs))})
+
+
+def points_of(vectors: DataFrame, key: str) -> DataFrame:
+    """(key, v) of feature vectors, as k-means takes them."""
+    return vectors.select(F.col(key).cast("long").alias("key"), vector_to_array("features").alias("v"))
 
 
 def persisted(df: DataFrame) -> DataFrame:

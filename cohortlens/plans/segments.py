@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.formatting import cluster_name, format_percent, round_half_even
 from cohortlens.operators.matrix import CourseMatrix
-from cohortlens.operators.segmentation import (best_kmeans, best_kmeans_per_k, fit_pca, fit_vectors,
-                                               kmeans_fits, numbered_clusters, persisted,
+from cohortlens.operators.segmentation import (best_kmeans_per_k, fit_pca, fit_vectors, kmeans_fits,
+                                               nearest_centre, numbered_clusters, persisted, points_of,
                                                project, standardize)
 from cohortlens.plans.features import load_segmentation_matrix
 
@@ -77,23 +78,21 @@ def segment_courses(matrix: CourseMatrix, k: int = 3, seed: int = 42, starts: in
     base = matrix.with_df(persisted(matrix.df))
     std = standardize(base)
     vectors = fit_vectors(std)
-    clustering = best_kmeans(vectors, k, seed, starts)
+    clustering = best_kmeans_per_k(points_of(vectors, KEY), [k], seed, starts).get(k)
     projection = fit_pca(vectors, 2)
-    scored = persisted(projection.model.transform(clustering.model.transform(vectors)))
-    cluster = numbered_clusters(scored, KEY)
-    courses = scored.select(KEY, cluster.alias("cluster"),
-                            *project(projection, scored, ["pc1", "pc2"]))
-    courses = courses.select(KEY, "cluster", cluster_name("cluster").alias("cluster_name"),
+    scored = persisted(project(projection, vectors, ["pc1", "pc2"])
+                       .withColumn("raw_cluster", nearest_centre(clustering, vector_to_array("features"))))
+    courses = scored.withColumn("cluster", numbered_clusters(scored, KEY)).select(KEY, "cluster", cluster_name("cluster").alias("cluster_name"),
                              "pc1", "pc2")
     profile = cluster_profile_of(base, courses)
-    explained = explained_variance_frame(spark, projection.explained)
-    return Segments(base, std, courses, profile, explained, clustering.cost)
+    explained = explained_variance_frame(spark, projection.explained if projection else [])
+    return Segments(base, std, courses, profile, explained, clustering.cost if clustering else 0.0)
 
 
 def _kmeans_labels(std: CourseMatrix, k: int, seed: int = 42) -> DataFrame:
     vectors = fit_vectors(std)
-    clustering = best_kmeans(vectors, k, seed)
-    assigned = clustering.model.transform(vectors)
+    clustering = best_kmeans_per_k(points_of(vectors, KEY), [k], seed).get(k)
+    assigned = vectors.withColumn("raw_cluster", nearest_centre(clustering, vector_to_array("features")))
     cluster = numbered_clusters(assigned, KEY)
     return assigned.select(KEY, cluster.alias("cluster"))
 
@@ -132,16 +131,14 @@ def pca_course_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of each course on the first two principal components."""
     std = standardize(load_segmentation_matrix(spark, data_dir))
     vectors = fit_vectors(std)
-    projection = fit_pca(vectors, 2)
-    scored = projection.model.transform(vectors)
-    return scored.select(KEY, *project(projection, scored, ["pc1", "pc2"]))
+    return project(fit_pca(vectors, 2), vectors, ["pc1", "pc2"]).select(KEY, "pc1", "pc2")
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of variance explained by the first two components, with display text."""
     std = standardize(load_segmentation_matrix(spark, data_dir))
     projection = fit_pca(fit_vectors(std), 2)
-    return explained_variance_frame(spark, projection.explained)
+    return explained_variance_frame(spark, projection.explained if projection else [])
 
 
 def course_segments(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -152,9 +149,8 @@ def course_segments(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame
 def kmeans_cost_by_k(spark: SparkSession, data_dir: str, ks: range = range(2, 9)) -> DataFrame:
     """Within-cluster sum of squares of the best partition for each k."""
     std = standardize(load_segmentation_matrix(spark, data_dir))
-    vectors = fit_vectors(std)
-    best = best_kmeans_per_k(vectors, list(ks))
-    rows = [(k, float(best[k].cost)) for k in ks]
+    best = best_kmeans_per_k(points_of(fit_vectors(std), KEY), list(ks))
+    rows = [(k, best[k].cost) for k in best]
     return spark.createDataFrame(rows, "k int, cost double")
 
 
@@ -170,7 +166,7 @@ def kmeans_restart_spread(spark: SparkSession, data_dir: str, ks: range = range(
     over the course vectors; only their k x starts costs reach the driver.
     """
     std = standardize(load_segmentation_matrix(spark, data_dir))
-    fits = kmeans_fits(fit_vectors(std), list(ks), starts=starts)
+    fits = kmeans_fits(points_of(fit_vectors(std), KEY), list(ks), starts=starts)
     rows = [(k, c.seed, float(c.cost)) for k, c in fits]
     costs = spark.createDataFrame(rows, "k int, seed int, cost double")
     by_k = Window.partitionBy("k")

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from cohortlens.operators.matrix import CourseMatrix, MapFeature
-from cohortlens.operators.segmentation import (best_kmeans, feature_vectors, fit_pca,
-                                               numbered_clusters, standardize)
+from cohortlens.operators.segmentation import (best_kmeans_per_k, feature_vectors, fit_pca, kmeans_fits,
+                                               nearest_centre, numbered_clusters, points_of, standardize)
 from cohortlens.plans import segments
+from cohortlens.sources.tables import SCHEMAS
 
 
 def test_standardize_hand_case(spark):
@@ -33,17 +34,57 @@ def _blobs(spark, seed=0):
 def test_kmeans_recovers_blobs_numbered_by_smallest_key(spark):
     m = _blobs(spark)
     vectors = feature_vectors(m)
-    best = best_kmeans(vectors, 4)
-    assigned = best.model.transform(vectors)
-    labelled = assigned.select("co_curso", numbered_clusters(assigned, "co_curso").alias("c"))
-    got = {r["co_curso"]: r["c"] for r in labelled.collect()}
+    points = points_of(vectors, "co_curso")
+    best = best_kmeans_per_k(points, [4])[4]
+    assigned = points.withColumn("raw_cluster", nearest_centre(best))
+    labelled = assigned.select("key", numbered_clusters(assigned, "key").alias("c"))
+    got = {r["key"]: r["c"] for r in labelled.collect()}
     # blob i holds keys 25 i + 1 .. 25 i + 25, so its cluster id is i
     for key, c in got.items():
         assert c == (key - 1) // 25
-    centres = best.model.clusterCenters()
+    cost = 0.0
     for r in assigned.collect():
-        d = [np.linalg.norm(r["features"].toArray() - c) for c in centres]
+        d = [np.linalg.norm(np.array(r["v"]) - c) for c in best.centres]
         assert int(np.argmin(d)) == r["raw_cluster"]
+        cost += min(d) ** 2
+    assert best.cost == pytest.approx(cost)
+
+
+def test_fits_together_equal_fits_alone_and_one_by_one(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(0, 1, (400, 5)) + rng.integers(0, 3, (400, 1))
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "key long, v array<double>")
+    fits = kmeans_fits(points.repartition(6), [2, 5], starts=4)
+    assert [(k, c.seed) for k, c in fits] == [(k, 42 + i) for k in (2, 5) for i in range(4)]
+    alone = kmeans_fits(points.coalesce(1), [5], starts=4)
+    assert [c.cost for _, c in fits[4:]] == pytest.approx([c.cost for _, c in alone])
+    for k, fit in fits:
+        # a finished fit is a fixed point of assigning and averaging
+        near = ((x[:, None] - fit.centres[None]) ** 2).sum(2)
+        assert fit.cost == pytest.approx(near.min(1).sum())
+        for j in range(k):
+            assert np.linalg.norm(x[near.argmin(1) == j].mean(0) - fit.centres[j]) < 1e-3
+    same = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(5)], "key long, v array<double>")
+    assert [(len(c.centres), c.cost) for _, c in kmeans_fits(same, [3], starts=2)] == [(1, 0.0)] * 2
+
+
+def test_costs_are_no_higher_than_those_of_separate_fits(spark, small_dir):
+    from pyspark.ml.clustering import KMeans
+    std = standardize(segments.load_segmentation_matrix(spark, small_dir))
+    vectors = feature_vectors(std).coalesce(1).cache()
+    best = best_kmeans_per_k(points_of(vectors, "co_curso"), [3, 4])
+    for k in (3, 4):
+        other = min(KMeans(k=k, seed=s, maxIter=100).fit(vectors).summary.trainingCost for s in range(42, 47))
+        assert best[k].cost <= 1.05 * other
+
+
+@pytest.mark.parametrize("job", [
+    segments.kmeans_course_clusters, segments.course_segments, segments.cluster_profile, segments.cluster_profile_transposed,
+    segments.kmeans_cost_by_k, segments.kmeans_restart_spread, segments.pca_course_projection, segments.pca_explained_variance])
+def test_empty_tables_give_no_rows(spark, tmp_path, job):
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert job(spark, str(tmp_path)).count() == 0
 
 
 def test_pca_matches_eigh(spark):
