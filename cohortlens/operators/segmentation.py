@@ -65,6 +65,10 @@ def feature_vectors(matrix: CourseMatrix, column: str = "features") -> DataFrame
     return matrix.df.select(matrix.key, array_to_vector(F.array(*exprs)).alias(column))
 
 
+#: Partitions whose sums the driver adds up itself.
+MAX_PARTIAL_SUMS = 64
+
+
 @dataclass
 class Clustering:
     centres: np.ndarray
@@ -89,6 +93,30 @@ def _chance(keys: np.ndarray, seed: int) -> np.ndarray:
     return ((x >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)
 
 
+def _summed(points: DataFrame, add, size: int) -> np.ndarray:
+    """The sum of the arrays of ``size`` numbers that ``add(batches)`` returns for each partition.
+
+    Few partitions send theirs straight to the driver, which saves a shuffle in every
+    pass; many are summed before.
+    """
+    few = points.rdd.getNumPartitions() <= MAX_PARTIAL_SUMS
+
+    def partial(batches):
+        total = add(batches)
+        if few:
+            yield pa.record_batch({"place": pa.array([0], pa.int64()), "total": pa.array([total.tolist()], pa.list_(pa.float64()))})
+        else:
+            yield pa.record_batch({"place": pa.array(np.arange(size)), "total": pa.array(total[:, None].tolist(), pa.list_(pa.float64()))})
+
+    sums = points.mapInArrow(partial, "place long, total array<double>")
+    if few:
+        return sum((np.array(r["total"]) for r in sums.collect()), np.zeros(size))
+    out = np.zeros(size)
+    for r in sums.groupBy("place").agg(F.sum(F.col("total")[0]).alias("s")).collect():
+        out[r["place"]] = r["s"]
+    return out
+
+
 def first_centres(points: DataFrame, k: int, seeds: list[int]) -> list[np.ndarray]:
     """``k`` rows of (key, v) for each seed, each drawn by its squared distance from those before.
 
@@ -155,11 +183,9 @@ def kmeans_fits(points: DataFrame, ks: list[int], seed: int = 42, starts: int =
                         member[np.arange(len(x)), gap.argmin(1)] = 1
                         total[a:b - 1] += (member.T @ x).reshape(-1)
                         total[b - 1] += gap.min(1).sum()
-            yield pa.record_batch({"place": pa.array(np.arange(len(total))), "total": pa.array(total)})
+            return total
 
-        total = np.zeros(at[-1])
-        for r in (points.mapInArrow(add, "place long, total double").groupBy("place").agg(F.sum("total").alias("s")).collect()):
-            total[r["place"]] = r["s"]
+        total = _summed(points, add, int(at[-1]))
         still = []
         for t, a, b in zip(moving, at, at[1:]):
             sums = total[a:b - 1].reshape(len(centres[t]), -1)
