@@ -18,8 +18,10 @@ from cohortlens.llm.textops import (arrow_text, group_bounds, lower_ascii, mix,
 GROUP_DOCS = 4000
 #: Bytes of text of a candidate group that are compared in one task, likewise.
 GROUP_BYTES = 16 << 20
-#: Bytes of text whose signatures meet in one task, on average.
-SHARD_BYTES = 48 << 20
+#: Signatures that meet in one task, on average.
+SHARD_SIGNATURES = 3 << 20
+#: Slices in which those of a task are sorted, one at a time, to save memory.
+MEET_SLICES = 8
 #: Sets in one block of the inverted index.
 INDEX_SETS = 256
 
@@ -58,6 +60,12 @@ def _parts(size: np.ndarray, group: np.ndarray, percent: int) -> tuple[np.ndarra
     return (differ + 1 + spare).astype(np.int64), spare.astype(np.int64)
 
 
+def signature_counts(size: np.ndarray, percent: int) -> np.ndarray:
+    """About how many signatures a set of each size has, rather too many than too few."""
+    own = np.floor(np.log(np.maximum(size, 1)) / np.log(100 / percent) + 1e-9).astype(np.int64)
+    return sum(np.minimum(_parts(size, group, percent)[0], size) for group in (own, own - 1))
+
+
 def signatures(shingle: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(text, signature): any two linked sets have an equal signature, and unlike sets hardly ever.
 
@@ -201,6 +209,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             x, y = _set_hashes(shingle, bounds)
             yield pa.record_batch({"id": pa.array(ids), "n_shingles": pa.array(np.diff(bounds)),
                                    "n_bytes": pa.array(np.diff(offsets)),
+                                   "n_signatures": pa.array(signature_counts(np.diff(bounds), percent)),
                                    "x": pa.array(x.view(np.int64)), "y": pa.array(y.view(np.int64))})
 
     def sign(batches):
@@ -232,22 +241,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield rows()
 
     def meet(table: pa.Table) -> pa.Table:
-        found = np.concatenate([expand(v, "u8") for v in table.column("found").to_pylist()])
-        ids = np.concatenate([expand(v, "i8") for v in table.column("ids").to_pylist()])
-        order = np.argsort(found)
-        heads = group_bounds(found[order])
-        count = np.diff(heads)
-        first = np.repeat(ids[order[heads[:-1]]], count)
-        node, least = _small_components(first[np.repeat(count > 1, count)], ids[order][np.repeat(count > 1, count)])
+        left, right = [], []
+        for k in range(MEET_SLICES):  # equal signatures share a slice
+            found, ids = [], []
+            for x, y in zip(table.column("found"), table.column("ids")):
+                part = expand(memoryview(x.as_buffer()), "u8")
+                mine = part % np.uint64(MEET_SLICES) == k
+                found.append(part[mine])
+                ids.append(expand(memoryview(y.as_buffer()), "i8")[mine])
+            found, ids = np.concatenate(found), np.concatenate(ids)
+            order = np.argsort(found)
+            heads = group_bounds(found[order])
+            count = np.diff(heads)
+            several = np.repeat(count > 1, count)
+            first = np.repeat(ids[order[heads[:-1]]], count)[several]
+            node, least = _small_components(first, ids[order][several])
+            left.append(node)
+            right.append(least)
+        node, least = _small_components(np.concatenate(left), np.concatenate(right))
         return pa.table({"a": pa.array(node), "b": pa.array(least)})
 
-    measured = save(source.mapInArrow(measure, "id long, n_shingles long, n_bytes long, x long, y long"), "sets")
+    measured = save(source.mapInArrow(measure, "id long, n_shingles long, n_bytes long, n_signatures long, x long, y long"), "sets")
     classes = measured.where("n_shingles > 0").groupBy("n_shingles", "x", "y").agg(F.min("id").alias("same"))
     measured = save(measured.join(classes, ["n_shingles", "x", "y"], "left")
-                    .select("id", "n_shingles", "n_bytes", F.coalesce("same", "id").alias("same")), "sets")
-    # few shards, as a document meets its candidates once in each, but enough for the text there is
-    n_bytes = measured.agg(F.sum("n_bytes")).first()[0] or 0
-    shards = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4, -(-n_bytes // SHARD_BYTES))
+                    .select("id", "n_shingles", "n_bytes", "n_signatures", F.coalesce("same", "id").alias("same")), "sets")
+    # few shards, as a document meets its candidates once in each, but enough for the signatures there are
+    total = measured.agg(F.sum("n_signatures")).first()[0] or 0
+    shards = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4, -(-total // SHARD_SIGNATURES))
 
     edges = (source.mapInArrow(sign, "shard int, found binary, ids binary").groupBy("shard")
              .applyInArrow(meet, "a long, b long").where("a <> b").distinct())

@@ -5,7 +5,7 @@ import numpy as np
 
 from cohortlens.llm import set_join
 from cohortlens.llm.components import components
-from cohortlens.llm.set_join import comparison_tasks, linked_sets, near_duplicates
+from cohortlens.llm.set_join import comparison_tasks, linked_sets, near_duplicates, signature_counts, signatures
 from tests.llm.frames import documents, repeated_texts, sentence
 
 
@@ -61,12 +61,22 @@ def test_few_long_texts_are_compared_in_parts(spark, monkeypatch):
     assert len(together) == 300 * 300
 
     monkeypatch.setattr(set_join, "GROUP_BYTES", 3000)
-    monkeypatch.setattr(set_join, "SHARD_BYTES", 20_000)
+    monkeypatch.setattr(set_join, "SHARD_SIGNATURES", 1000)
     rows = edited_copies(3)
     got = near_duplicates(documents(spark, rows).repartition(4), words=4, percent=85).collect()
     assert {r.id: (r.n_shingles, r.component) for r in got} == expected(rows, 4, 85)
 
 
+def test_signatures_are_counted_beforehand():
+    rng = np.random.default_rng(5)
+    for percent in (80, 85):
+        size = np.array([0, 1, 2, 7, 40, 300, 5000, 60_000])
+        shingle = np.concatenate([np.sort(rng.integers(0, 1 << 62, n).astype(np.uint64)) for n in size])
+        text, _ = signatures(shingle, np.concatenate([[0], np.cumsum(size)]), percent)
+        found, told = np.bincount(text, minlength=len(size)), signature_counts(size, percent)
+        assert (found <= told + 4).all() and told.sum() < 1.3 * found.sum()
+
+
 def test_linked_sets_with_many_blocks(monkeypatch):
     monkeypatch.setattr(set_join, "INDEX_SETS", 5)
     rng = np.random.default_rng(0)
