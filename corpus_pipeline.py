@@ -18,35 +18,55 @@ from cohortlens.llm.suffix_dedup import remove_repeated_bytes
 from cohortlens.llm.token_ids import tokenizer_json
 
 
+#: Tokens of good text asked for when mixing, relative to those there are.
+GOOD_SHARE = 0.95
+
+
+def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is in the column ``id`` of ``ids``."""
+    return docs.join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(docs.columns)
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents less likely than nearly all trusted text of their language."""
-    judged = judge_quality(docs, trusted_documents(spark, data_dir))
-    return docs.join(judged.where("keep").select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(docs.columns)
+    """Drop documents less likely than nearly all trusted text of their language.
+
+    Null and empty texts stay. Of rows that repeat an id, all stay if one of them would.
+    """
+    return _only(docs, judge_quality(docs, trusted_documents(spark, data_dir)).where("keep"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    first = near_duplicates(docs).where("id = component").select(F.col("id").alias("doc_id"))
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Texts without words are like no others and stay. Rows that repeat an id are one document.
+    """
+    return _only(docs, near_duplicates(docs).where("id = component"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove passages that an earlier document holds; documents with nothing left go."""
-    cut = remove_repeated_bytes(docs).where("n_removed < n_bytes OR n_bytes = 0")
-    cut = cut.select(F.col("id").alias("doc_id"), F.col("text").alias("left"))
-    changed = docs.drop("text", "n_chars").join(cut, "doc_id")
-    return changed.withColumn("text", F.col("left")).withColumn("n_chars", F.length("left").cast("long")).select(docs.columns)
+    """Remove passages that an earlier document holds; documents with nothing left go.
+
+    Null texts become empty and stay, as do empty ones. Of rows that repeat an id one
+    stays, with the first of their texts.
+    """
+    left = (remove_repeated_bytes(docs).where("n_removed < n_bytes OR n_bytes = 0")
+            .groupBy("id").agg(F.min("text").alias("text")))
+    rest = docs.drop("text", "n_chars").dropDuplicates(["doc_id"])
+    new = {"text": left["text"], "n_chars": F.length(left["text"]).cast("long")}
+    return rest.join(left, rest["doc_id"] == left["id"]).select(*[new[c].alias(c) if c in new else rest[c] for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep each document with its sampling rate as the chance, at most once."""
-    rated = mix_documents(docs, labelled_domains(spark, data_dir))
-    chance = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
-    return docs.join(rated.where(chance < F.col("rate")).select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(docs.columns)
+    """Keep each document with its sampling rate as the chance, once at most.
+
+    Null and empty texts have a rate too. Rows that repeat an id stay or go together.
+    """
+    rated = mix_documents(docs, labelled_domains(spark, data_dir), headroom=GOOD_SHARE, most=1.0)
+    return _only(docs, rated.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000 < F.col("rate")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document in sequences of 2048 tokens."""
+    """Place every document in sequences of 2048 tokens; null and empty texts have one token, their end."""
     return pack_documents(docs, tokenizer_json()).withColumnRenamed("id", "doc_id")
 
 
