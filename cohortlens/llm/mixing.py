@@ -135,9 +135,13 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
     """
     texts = id_and_text(docs, id_col, text_col).withColumn("text", F.coalesce("text", F.lit("")))
     members = save(domain_posteriors(texts, labelled, list(targets)), "domains")
-    first = members.agg(F.sum(F.col("n_tokens") * F.col("p")[0])).first()[0] or 0.0
+    expected = members.agg(*[F.sum(F.col("n_tokens") * F.col("p")[k]) for k in range(len(targets))]).first()
+    known = {r.domain for r in labelled.where(F.col("domain").isin(list(targets))).select("domain").distinct().collect()}
     weights = list(targets.values())
-    return fit_rates(members, [headroom * first * w / weights[0] for w in weights], most=most)
+    # a domain without labelled documents can't be told, so its share is left as it is
+    totals = [headroom * ((expected[0] or 0.0) * w / weights[0] if d in known or not known else expected[k] or 0.0)
+              for k, (d, w) in enumerate(targets.items())]
+    return fit_rates(members, totals, most=most)
 
 
 def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
