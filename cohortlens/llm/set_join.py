@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.blocks import BLOCK_BYTES, expand, id_and_text, save, squeeze
@@ -22,6 +22,10 @@ GROUP_BYTES = 16 << 20
 SHARD_SIGNATURES = 3 << 20
 #: Slices in which those of a task are sorted, one at a time, to save memory.
 MEET_SLICES = 8
+#: Parts that the differing shingles of two barely linked sets would fill, per part dealt, in selective signatures.
+CROWDING = 2
+#: Chance of missing such a link by selective signatures: -ln of it. Hashes that collide are about as rare.
+CERTAINTY = 28
 #: Sets in one block of the inverted index.
 INDEX_SETS = 256
 
@@ -56,7 +60,9 @@ def _parts(size: np.ndarray, group: np.ndarray, percent: int) -> tuple[np.ndarra
     """
     ratio = 100 / percent
     differ = np.floor((100 - percent) / (100 + percent) * (ratio ** (group + 1) + ratio ** (group + 2)) + 1e-6)
-    spare = np.ceil(0.02 * differ) + 3
+    # the smallest sets of a group leave this share of the parts empty, by chance
+    empty = np.exp(-(100 + percent) / (100 - percent) / (ratio + ratio ** 2))
+    spare = np.ceil((0.01 + 1.4 * empty) * differ) + 3
     return (differ + 1 + spare).astype(np.int64), spare.astype(np.int64)
 
 
@@ -97,6 +103,46 @@ def signatures(shingle: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[n
     return np.concatenate(texts), np.concatenate(found)
 
 
+def _deals(group: int, percent: int) -> tuple[int, int]:
+    """Parts to deal the sets of a size group into, and how many parts to sign over all deals."""
+    ratio = 100 / percent
+    differ = np.floor((100 - percent) / (100 + percent) * (ratio ** (group + 1) + ratio ** (group + 2)) + 1e-6)
+    parts = max(2, int(np.ceil((differ + 1) / CROWDING)))
+    missed = 1 - 1 / parts
+    common = max(1.0, percent / 100 * ratio ** group)
+    untouched = missed ** differ * (1 - missed ** common)
+    return parts, int(np.ceil(-CERTAINTY / np.log1p(-untouched)))
+
+
+def selective_signatures(shingle: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(text, signature), as ``signatures``, but sets that share only half their shingles hardly ever meet.
+
+    Parts are fewer and larger, so one that no difference falls into is not certain. The sets
+    are therefore dealt anew, by other hashes, until a link is missed with a chance of
+    exp(-CERTAINTY) at most. Sets of any size have about the same number of signatures.
+    """
+    size = np.diff(bounds)
+    own = np.floor(np.log(np.maximum(size, 1)) / np.log(100 / percent) + 1e-9).astype(np.int64)
+    texts, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for group in np.unique(np.concatenate([own[size > 0], own[size > 0] - 1])):
+        some = np.flatnonzero((size > 0) & ((own == group) | (own == group + 1)))
+        parts, wanted = _deals(int(group), percent)
+        values = shingle[ranges(bounds[some], size[some])]
+        content, base = mix(values), np.repeat(np.arange(len(some)), size[some])
+        for deal, first in enumerate(range(0, wanted, parts)):
+            used = min(parts, wanted - first)
+            salt = mix(np.array([deal + 1], np.uint64))
+            part = (mix(values ^ salt) % np.uint64(parts)).astype(np.int64)
+            mine = part < used
+            sums = np.zeros(len(some) * used, np.uint64)
+            np.add.at(sums, base[mine] * used + part[mine], content[mine])
+            full = np.flatnonzero(sums)
+            label = mix(((int(group) + 2) << 40) + first + (full % used).astype(np.uint64))
+            texts.append(some[full // used])
+            found.append(mix(sums[full] + label))
+    return np.concatenate(texts), np.concatenate(found)
+
+
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Component of each set, by links of 100 * |intersection| >= percent * |union|.
 
@@ -168,6 +214,11 @@ def _small_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndar
         label = new
 
 
+def _excess() -> Column:
+    """How many times a group of (id, n_bytes) exceeds what one task compares."""
+    return F.greatest(F.count("*") / GROUP_DOCS, F.sum("n_bytes") / GROUP_BYTES)
+
+
 def comparison_tasks(groups: DataFrame, lengths: DataFrame, tasks: int) -> DataFrame:
     """(id, component, team, task): the documents whose texts meet, from (id, component) and (id, n_bytes).
 
@@ -175,9 +226,8 @@ def comparison_tasks(groups: DataFrame, lengths: DataFrame, tasks: int) -> DataF
     parts, and every two parts meet in a task of their own.
     """
     groups = groups.join(lengths.groupBy("id").agg(F.sum("n_bytes").alias("n_bytes")), "id")
-    excess = F.greatest(F.count("*") / GROUP_DOCS, F.sum("n_bytes") / GROUP_BYTES)
     sizes = groups.groupBy("component").agg(
-        F.when(excess > 1, F.least(F.ceil(2 * excess), F.count("*"))).otherwise(1).cast("int").alias("parts"))
+        F.when(_excess() > 1, F.least(F.ceil(2 * _excess()), F.count("*"))).otherwise(1).cast("int").alias("parts"))
     own, other = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.col("other")
     return (groups.join(sizes, "component").withColumn("own", own)
             .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
@@ -187,31 +237,8 @@ def comparison_tasks(groups: DataFrame, lengths: DataFrame, tasks: int) -> DataF
                     .otherwise(F.pmod(F.xxhash64("component"), F.lit(tasks))).alias("task")))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
-                    percent: int = 80) -> DataFrame:
-    """(id, n_shingles, component) of every document.
-
-    A document's set holds its distinct shingles of ``words`` words, lower-cased in ASCII;
-    a shorter text is one shingle, and a text without words (or null) has none and is
-    linked with nothing. Documents link if 100 * |intersection| >= percent * |union|; the
-    component is the smallest id reachable by links. No link is missed. Shingles count as
-    equal if their 64-bit hashes are. Rows without an id are left out; rows that repeat an
-    id are one document if their texts are alike.
-
-    Documents with equal sets are joined first and only one of them is compared. Equal
-    signatures give groups of candidates, whose texts then meet in one task each.
-    """
-    source = id_and_text(docs, id_col, text_col)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, data, offsets in text_slices(batches):
-            shingle, bounds = shingle_sets(data, offsets, words)
-            x, y = _set_hashes(shingle, bounds)
-            yield pa.record_batch({"id": pa.array(ids), "n_shingles": pa.array(np.diff(bounds)),
-                                   "n_bytes": pa.array(np.diff(offsets)),
-                                   "n_signatures": pa.array(signature_counts(np.diff(bounds), percent)),
-                                   "x": pa.array(x.view(np.int64)), "y": pa.array(y.view(np.int64))})
-
+def candidate_links(texts: DataFrame, signer: Callable, words: int, percent: int, shards: int) -> DataFrame:
+    """Links (a, b) that connect all documents of (id, text) with an equal signature, directly or not."""
     def sign(batches):
         kept: list = []
 
@@ -230,7 +257,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for ids, data, offsets in text_slices(batches):
             shingle, bounds = shingle_sets(data, offsets, words)
             x, y = _set_hashes(shingle, bounds)
-            text, found = signatures(shingle, bounds, percent)
+            text, found = signer(shingle, bounds, percent)
             new = np.array([not (k in seen or seen.add(k)) for k in zip(x.tolist(), y.tolist())], bool)
             kept.append((ids[text[new[text]]], found[new[text]]))
             size += len(data)
@@ -261,6 +288,55 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         node, least = _small_components(np.concatenate(left), np.concatenate(right))
         return pa.table({"a": pa.array(node), "b": pa.array(least)})
 
+    return (texts.mapInArrow(sign, "shard int, found binary, ids binary").groupBy("shard")
+            .applyInArrow(meet, "a long, b long").where("a <> b").distinct())
+
+
+def divide_large_groups(groups: DataFrame, source: DataFrame, lengths: DataFrame, words: int, percent: int,
+                        shards: int) -> DataFrame:
+    """Candidate groups (id, component), those too large for one task being searched again.
+
+    Chains of half-similar documents can join most of a corpus into one group. Its members
+    are signed again by selective signatures, which leaves them in groups of truly similar ones.
+    """
+    large = (groups.join(lengths, "id").groupBy("component").agg(_excess().alias("excess"))
+             .where("excess > 1").select("component"))
+    members = save(groups.join(large, "component", "left_semi").select("id"), "members")
+    n = members.count()
+    if not n:
+        return groups
+    per_set = 2 * max(_deals(group, percent)[1] for group in range(-1, 60))
+    links = candidate_links(source.join(members.hint("merge"), "id", "left_semi"), selective_signatures, words, percent,
+                            max(shards, -(-n * per_set // SHARD_SIGNATURES)))
+    return groups.join(large, "component", "left_anti").select("id", "component").union(components(links))
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
+                    percent: int = 80) -> DataFrame:
+    """(id, n_shingles, component) of every document.
+
+    A document's set holds its distinct shingles of ``words`` words, lower-cased in ASCII;
+    a shorter text is one shingle, and a text without words (or null) has none and is
+    linked with nothing. Documents link if 100 * |intersection| >= percent * |union|; the
+    component is the smallest id reachable by links. Shingles count as equal if their 64-bit
+    hashes are. No link is missed but by chance, about as rarely as such hashes collide. Rows without an id are left out; rows that repeat an
+    id are one document if their texts are alike.
+
+    Documents with equal sets are joined first and only one of them is compared. Equal
+    signatures give groups of candidates, whose texts then meet in one task each; see
+    ``divide_large_groups`` for those that are too large.
+    """
+    source = id_and_text(docs, id_col, text_col)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, data, offsets in text_slices(batches):
+            shingle, bounds = shingle_sets(data, offsets, words)
+            x, y = _set_hashes(shingle, bounds)
+            yield pa.record_batch({"id": pa.array(ids), "n_shingles": pa.array(np.diff(bounds)),
+                                   "n_bytes": pa.array(np.diff(offsets)),
+                                   "n_signatures": pa.array(signature_counts(np.diff(bounds), percent)),
+                                   "x": pa.array(x.view(np.int64)), "y": pa.array(y.view(np.int64))})
+
     measured = save(source.mapInArrow(measure, "id long, n_shingles long, n_bytes long, n_signatures long, x long, y long"), "sets")
     classes = measured.where("n_shingles > 0").groupBy("n_shingles", "x", "y").agg(F.min("id").alias("same"))
     measured = save(measured.join(classes, ["n_shingles", "x", "y"], "left")
@@ -269,12 +345,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     total = measured.agg(F.sum("n_signatures")).first()[0] or 0
     shards = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4, -(-total // SHARD_SIGNATURES))
 
-    edges = (source.mapInArrow(sign, "shard int, found binary, ids binary").groupBy("shard")
-             .applyInArrow(meet, "a long, b long").where("a <> b").distinct())
+    edges = candidate_links(source, signatures, words, percent, shards)
     same = measured.select("id", "same").distinct()
     for end in ("a", "b"):
         edges = edges.join(same.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("same", end)
-    groups = components(edges)
+    groups = divide_large_groups(components(edges), source, measured.select("id", "n_bytes"), words, percent, shards)
 
     placed = comparison_tasks(groups, measured.select("id", "n_bytes"), 16 * shards)
 

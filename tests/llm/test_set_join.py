@@ -5,7 +5,8 @@ import numpy as np
 
 from cohortlens.llm import set_join
 from cohortlens.llm.components import components
-from cohortlens.llm.set_join import comparison_tasks, linked_sets, near_duplicates, signature_counts, signatures
+from cohortlens.llm.set_join import (comparison_tasks, linked_sets, near_duplicates, selective_signatures,
+                                      signature_counts, signatures)
 from tests.llm.frames import documents, repeated_texts, sentence
 
 
@@ -60,7 +61,7 @@ def test_few_long_texts_are_compared_in_parts(spark, monkeypatch):
     together = {(a, b) for ids in tasks.values() for a in ids for b in ids}
     assert len(together) == 300 * 300
 
-    monkeypatch.setattr(set_join, "GROUP_BYTES", 3000)
+    monkeypatch.setattr(set_join, "GROUP_BYTES", 3000)  # large groups are searched again
     monkeypatch.setattr(set_join, "SHARD_SIGNATURES", 1000)
     rows = edited_copies(3)
     got = near_duplicates(documents(spark, rows).repartition(4), words=4, percent=85).collect()
@@ -77,6 +78,24 @@ def test_signatures_are_counted_beforehand():
         assert (found <= told + 4).all() and told.sum() < 1.3 * found.sum()
 
 
+def test_selective_signatures_find_links_and_little_else():
+    rng = np.random.default_rng(6)
+    for percent in (80, 85):
+        for size in (1, 2, 4, 5, 6, 9, 20, 100, 1000, 20_000):
+            differ = (100 - percent) * size // 100  # shingles that the smaller of two barely linked sets lacks
+            for cut in (differ, size // 2):
+                for _ in range(20 if size < 10_000 else 2):
+                    whole = rng.integers(0, 1 << 62, size).astype(np.uint64)
+                    pair = [np.sort(whole), np.sort(whole[cut:])]
+                    text, found = selective_signatures(np.concatenate(pair), np.array([0, size, 2 * size - cut]), percent)
+                    assert len(found) < 900
+                    met = bool(np.intersect1d(found[text == 0], found[text == 1]).size)
+                    if cut == differ:
+                        assert met
+                    elif size >= 100:
+                        assert not met
+
+
 def test_linked_sets_with_many_blocks(monkeypatch):
     monkeypatch.setattr(set_join, "INDEX_SETS", 5)
     rng = np.random.default_rng(0)
