@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators.clean import valid_score
+from cohortlens.operators.frequent import frequent_values
 from cohortlens.plans.features import Tables
 from cohortlens.sources.tables import RATING_COLUMNS
 
@@ -44,17 +45,12 @@ def approx_frequent_answers(spark: SparkSession, data_dir: str, threshold: float
                             error: float = 0.005) -> DataFrame:
     """(question, raw code) items given by at least ``threshold`` of the rows.
 
-    The answer domain per question is small, so the counts are exact after
-    map-side combining and every estimate is within ``error`` of the true
-    share; items down to ``threshold - error`` are admissible and kept out
-    here only when below ``threshold``.
+    No such item is lost. Estimates are at most ``error`` below the true share, so an
+    item may be returned whose share is up to ``error`` below the threshold. Memory
+    doesn't grow with the number of different answers.
     """
     df = Tables(spark, data_dir).perception_answers.select(*RATING_COLUMNS)
-    n = df.count()
-    if n == 0:
-        return spark.createDataFrame([], "question string, code string, share_estimate double")
-    long = df.unpivot([], RATING_COLUMNS, "question", "code").where(F.col("code").isNotNull())
-    counts = long.groupBy("question", "code").agg(F.count(F.lit(1)).alias("c"))
-    share = (F.col("c") / F.lit(n)).cast("double")
-    return counts.select("question", "code", share.alias("share_estimate")) \
-        .where(F.col("share_estimate") >= F.lit(threshold))
+    n = F.lit(max(df.count(), 1))
+    return (frequent_values(df, RATING_COLUMNS, error).where(F.col("at_most") / n >= F.lit(threshold))
+            .select(F.col("column").alias("question"), F.col("value").alias("code"),
+                    (F.col("at_least") / n).alias("share_estimate")))
