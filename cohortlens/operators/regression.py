@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 from cohortlens.operators.matrix import CourseMatrix
 
 HASH_BUCKET_BITS = 16
+#: Rows that are resampled in one task, on average.
+RESAMPLED_ROWS = 4096
 
 
 # ---------------------------------------------------------------- split
@@ -117,26 +121,65 @@ def trend_line(df: DataFrame, x: str, y: str) -> DataFrame:
                   F.max(x).cast("double").alias("x_max"))
 
 
-def _poisson_one(u: Column, max_k: int = 12) -> Column:
-    """Inverse CDF of Poisson(1) at a uniform ``u``."""
-    cdf, term, expr = 0.0, math.exp(-1.0), None
-    for k in range(max_k + 1):
-        cdf += term
-        expr = F.when(u < F.lit(cdf), F.lit(k)) if expr is None else expr.when(u < F.lit(cdf), F.lit(k))
-        term /= (k + 1)
-    return expr.otherwise(F.lit(max_k + 1))
+def share_of_draws(bucket: int, bounds: np.ndarray, replicates: int, seed: int) -> np.ndarray:
+    """How many of each replicate's draws fall into one bucket of the rows.
+
+    Bucket i holds rows ``bounds[i]`` to ``bounds[i + 1]``, and a replicate draws as many rows
+    as there are. The buckets are halved again and again; how the draws divide between two
+    halves is binomial and seeded by the halves alone, so every task that asks gets the same
+    answer, and all buckets together get each draw once.
+    """
+    low, high = 0, len(bounds) - 1
+    draws = np.full(replicates, bounds[-1] - bounds[0])
+    while high - low > 1:
+        middle = (low + high) // 2
+        rows = max(1, bounds[high] - bounds[low])
+        left = np.random.default_rng([seed, low, high]).binomial(draws, (bounds[middle] - bounds[low]) / rows)
+        if bucket < middle:
+            high, draws = middle, left
+        else:
+            low, draws = middle, draws - left
+    return draws
+
+
+def resampled_sums(df: DataFrame, key: str, x: str, y: str, replicates: int, seed: int) -> DataFrame:
+    """(rep, sw, sx, sy, sxx, sxy): sums over each resample of the rows, drawn with replacement.
+
+    Every replicate has exactly as many draws as there are rows with both values. The rows are
+    dealt into buckets by ``key``, which identifies a row; each bucket draws its share and sends
+    one line of sums a replicate. The draws don't depend on how the input is partitioned.
+    """
+    rows = df.select(F.xxhash64(key).alias("h"), F.col(x).cast("double").alias("x"),
+                     F.col(y).cast("double").alias("y")).where("x IS NOT NULL AND y IS NOT NULL")
+    buckets = max(1, rows.count() // RESAMPLED_ROWS)
+    rows = rows.withColumn("bucket", F.pmod("h", F.lit(buckets)).cast("int"))
+    size = np.zeros(buckets, np.int64)
+    for r in rows.groupBy("bucket").count().collect():  # one number for thousands of rows
+        size[r["bucket"]] = r["count"]
+    bounds = np.concatenate([[0], np.cumsum(size)])
+
+    def draw(table: pa.Table) -> pa.Table:
+        h, xs, ys = (table.column(c).to_numpy() for c in ("h", "x", "y"))
+        order = np.lexsort((ys, xs, h))
+        xs, ys = xs[order], ys[order]
+        bucket = table.column("bucket")[0].as_py()
+        draws = share_of_draws(bucket, bounds, replicates, seed)
+        times = np.random.default_rng([seed, bucket]).multinomial(draws, np.full(len(xs), 1 / len(xs)))
+        sums = times @ np.column_stack([np.ones(len(xs)), xs, ys, xs * xs, xs * ys])
+        return pa.table({"rep": pa.array(np.arange(replicates), pa.int32())}
+                        | {c: pa.array(v) for c, v in zip(("sw", "sx", "sy", "sxx", "sxy"), sums.T)})
+
+    parts = rows.groupBy("bucket").applyInArrow(draw, "rep int, sw double, sx double, sy double, sxx double, sxy double")
+    return parts.groupBy("rep").agg(*[F.sum(c).alias(c) for c in ("sw", "sx", "sy", "sxx", "sxy")])
 
 
 def bootstrap_band(df: DataFrame, key: str, x: str, y: str, grid_points: int = 100,
                    replicates: int = 1000, seed: int = 42, level: float = 0.95) -> DataFrame:
     """Percentile band of resampled least-squares lines on an even grid of x.
 
-    Resampling with replacement is done as a Poisson bootstrap: each row
-    enters each replicate with a Poisson(1) weight drawn from a seeded hash
-    of (seed, key, replicate), the standard way to resample a distributed
-    table without gathering it. Each replicate's line comes from weighted
-    sums in one aggregation; the band is the exact percentile of the
-    replicate predictions at each grid point.
+    The rows are resampled with replacement, as many as there are. Each replicate's
+    line comes from its sums; the band is the exact percentile of the replicate
+    predictions at each grid point.
     """
     line = trend_line(df, x, y).first()
     lo_q, hi_q = (1 - level) / 2, 1 - (1 - level) / 2
@@ -146,17 +189,7 @@ def bootstrap_band(df: DataFrame, key: str, x: str, y: str, grid_points: int = 1
         return spark.createDataFrame([], schema)
     x_min, x_max = line["x_min"], line["x_max"]
     step = (x_max - x_min) / (grid_points - 1) if grid_points > 1 else 0.0
-    rows = df.select(F.col(key), F.col(x).cast("double").alias("x"),
-                     F.col(y).cast("double").alias("y"))
-    reps = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("rep"))
-    bits = F.xxhash64(F.lit(seed), F.col(key), F.col("rep")).bitwiseAND(F.lit((1 << 53) - 1))
-    w = _poisson_one(bits / F.lit(float(1 << 53))).cast("double")
-    weighted = reps.select("rep", w.alias("w"), "x", "y").where(F.col("w") > 0)
-    sums = weighted.groupBy("rep").agg(
-        F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("x")).alias("sx"),
-        F.sum(F.col("w") * F.col("y")).alias("sy"),
-        F.sum(F.col("w") * F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("w") * F.col("x") * F.col("y")).alias("sxy"))
+    sums = resampled_sums(df, key, x, y, replicates, seed)
     denom = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom > 1e-12 * F.col("sw") * F.col("sxx"),
                    (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom)
