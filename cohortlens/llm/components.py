@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.blocks import save
@@ -11,13 +11,17 @@ from cohortlens.llm.blocks import save
 def _stars(edges: DataFrame, large: bool) -> DataFrame:
     """Link each node's neighbours to the smallest of them: the larger ones, or those not larger."""
     near = edges.union(edges.select("b", "a")) if large else edges
-    least = near.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-    linked = near.join(least, "a")
+    # the neighbours of a node are spread over as many shares as there are partitions; each share has one row here
+    shares = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = near.withColumn("share", F.pmod(F.xxhash64("b"), F.lit(shares)))
+    least = (near.groupBy("a", "share").agg(F.min("b").alias("least"))
+             .withColumn("least", F.least("a", F.min("least").over(Window.partitionBy("a")))))
+    linked = near.join(least, ["a", "share"])
     if large:
         linked = linked.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
         linked = linked.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
-            least.select("a", F.col("least").alias("b")))
+            least.select("a", F.col("least").alias("b")))  # repeated for each share until the distinct below
     return linked.where("a <> b").distinct()
 
 
@@ -25,8 +29,8 @@ def components(edges: DataFrame) -> DataFrame:
     """(id, component) of every node of the undirected edges (a, b); a component is its smallest id.
 
     Alternates two star operations until every node points at the smallest one. Each
-    round is saved, so lost executors only repeat their own tasks. No node's edges are
-    gathered in one place; only counts reach the driver.
+    round is saved, so lost executors only repeat their own tasks. The edges of a node with
+    many neighbours are spread over partitions; only counts reach the driver.
     """
     edges = save(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .where("a <> b").distinct(), "links")
