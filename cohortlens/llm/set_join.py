@@ -26,6 +26,8 @@ MEET_SLICES = 8
 CROWDING = 2
 #: Chance of missing such a link by selective signatures: -ln of it. Hashes that collide are about as rare.
 CERTAINTY = 28
+#: 64-bit words at most in the bitmap of ids that tells which texts needn't be shuffled; this bounds its size to 8 MB.
+MASK_WORDS = 1 << 19
 #: Sets in one block of the inverted index.
 INDEX_SETS = 256
 
@@ -292,6 +294,21 @@ def candidate_links(texts: DataFrame, signer: Callable, words: int, percent: int
             .applyInArrow(meet, "a long, b long").where("a <> b").distinct())
 
 
+def likely_members(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of (id, text) whose id is in ``ids``, and a few others.
+
+    A bitmap of hashed ids is broadcast, so that a join by id afterwards shuffles few texts
+    in vain. With far more ids than it has bits, it lets more of the others pass.
+    """
+    words = min(MASK_WORDS, ids.count() // 8 + 1)
+    slot = F.xxhash64("id")
+    word, bit = F.pmod(slot, F.lit(words)), F.pmod(F.shiftright(slot, 40), F.lit(64)).cast("int")
+    masks = (ids.select(word.alias("word"), bit.alias("bit")).groupBy("word")
+             .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("mask")))
+    return (texts.withColumn("word", word).withColumn("bit", bit).join(F.broadcast(masks), "word")
+            .where("getbit(mask, bit) = 1").select(texts.columns))
+
+
 def divide_large_groups(groups: DataFrame, source: DataFrame, lengths: DataFrame, words: int, percent: int,
                         shards: int) -> DataFrame:
     """Candidate groups (id, component), those too large for one task being searched again.
@@ -305,8 +322,9 @@ def divide_large_groups(groups: DataFrame, source: DataFrame, lengths: DataFrame
     n = members.count()
     if not n:
         return groups
+    texts = likely_members(source, members)
     per_set = 2 * max(_deals(group, percent)[1] for group in range(-1, 60))
-    links = candidate_links(source.join(members.hint("merge"), "id", "left_semi"), selective_signatures, words, percent,
+    links = candidate_links(texts.join(members.hint("merge"), "id", "left_semi"), selective_signatures, words, percent,
                             max(shards, -(-n * per_set // SHARD_SIGNATURES)))
     return groups.join(large, "component", "left_anti").select("id", "component").union(components(links))
 
@@ -351,7 +369,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         edges = edges.join(same.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("same", end)
     groups = divide_large_groups(components(edges), source, measured.select("id", "n_bytes"), words, percent, shards)
 
-    placed = comparison_tasks(groups, measured.select("id", "n_bytes"), 16 * shards)
+    placed = save(comparison_tasks(groups, measured.select("id", "n_bytes"), 16 * shards), "placed")
 
     def compare(table: pa.Table) -> pa.Table:
         ids, team = np.asarray(table.column("id")), np.asarray(table.column("team"))
@@ -371,7 +389,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             right.append(ids[rows[first[inverse]]])
         return pa.table({"a": pa.array(np.concatenate(left)), "b": pa.array(np.concatenate(right))})
 
-    links = (source.join(placed.hint("merge"), "id").select("task", "team", "id", "text").groupBy("task")
+    links = (likely_members(source, placed).join(placed.hint("merge"), "id").select("task", "team", "id", "text").groupBy("task")
              .applyInArrow(compare, "a long, b long").where("a <> b"))
     found = components(links).withColumnRenamed("id", "same")
     return (measured.join(found, "same", "left")

@@ -5,7 +5,7 @@ import numpy as np
 
 from cohortlens.llm import set_join
 from cohortlens.llm.components import components
-from cohortlens.llm.set_join import (comparison_tasks, linked_sets, near_duplicates, selective_signatures,
+from cohortlens.llm.set_join import (comparison_tasks, likely_members, linked_sets, near_duplicates, selective_signatures,
                                       signature_counts, signatures)
 from tests.llm.frames import documents, repeated_texts, sentence
 
@@ -68,6 +68,16 @@ def test_few_long_texts_are_compared_in_parts(spark, monkeypatch):
     assert {r.id: (r.n_shingles, r.component) for r in got} == expected(rows, 4, 85)
 
 
+def test_no_member_is_left_out(spark, monkeypatch):
+    texts = spark.range(-5000, 5000).selectExpr("id", "'x' AS text")
+    ids = texts.where("id % 10 = 0").select("id")
+    for words, most in ((1 << 19, 2500), (4, 10_000)):  # a full bitmap lets all pass
+        monkeypatch.setattr(set_join, "MASK_WORDS", words)
+        got = likely_members(texts, ids)
+        assert ids.join(got, "id", "left_anti").count() == 0
+        assert got.columns == texts.columns and 1000 <= got.count() <= most
+
+
 def test_signatures_are_counted_beforehand():
     rng = np.random.default_rng(5)
     for percent in (80, 85):
