@@ -22,6 +22,8 @@ from cohortlens.llm.textops import (group_bounds, load_words, mix, ranges, slice
 
 #: Bytes of pieces that a shard compares at once; a minimiser is never divided.
 CHUNK_BYTES = 1 << 20
+#: Pieces whose windows are marked at a time, to save memory.
+MARKED_PIECES = 1 << 13
 #: Compression level of the pieces, which are most of what is shuffled.
 PIECE_LEVEL = 6
 
@@ -187,15 +189,15 @@ def _covered(ids: np.ndarray, n_tokens: int, window: int, p: Pieces, answers) ->
         told[group] = True
     change = np.zeros(n_tokens + 1, np.int32)
     todo = np.flatnonzero(told[p.group] | (p.first[p.group] < ids[p.doc]))
-    for a in range(0, len(todo), 1 << 16):
-        s = todo[a:a + (1 << 16)]
+    for a in range(0, len(todo), MARKED_PIECES):
+        s = todo[a:a + MARKED_PIECES]
         count = p.windows[p.group[s]]
         where = ranges(p.start[s], count)[holder[ranges(at[p.group[s]], count)] < np.repeat(ids[p.doc[s]], count)]
         if len(where):
             gap = np.flatnonzero(np.diff(where) > 1)
             np.add.at(change, where[np.concatenate([[0], gap + 1])], 1)
             np.add.at(change, where[np.concatenate([gap, [len(where) - 1]])] + window, -1)
-    return np.cumsum(change[:-1]) > 0
+    return np.cumsum(change, out=change)[:-1] > 0
 
 
 def repeated_tokens(blocks: DataFrame, tokens: Callable, window: int, first_holders: Callable,
