@@ -8,13 +8,14 @@ available on ``ModelComparison`` for callers that want them.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators.matrix import CourseMatrix, sized_for_iteration
+from cohortlens.operators.matrix import CourseMatrix
 from cohortlens.operators.regression import (bootstrap_band, exact_split, fit_forest, fit_linear,
                                              regression_metrics, split_sizes, trend_line,
                                              with_features)
@@ -28,6 +29,12 @@ IMPORTANCE_SCHEMA = "feature string, importance double, rank int"
 PREDICTION_SCHEMA = "co_curso long, nt_ger double, prediction double"
 
 
+#: Partitions of a small matrix while models are fitted to it.
+DESIGN_PARTITIONS = 16
+#: Numbers in one partition of a larger one (32 MB).
+PARTITION_VALUES = 4 << 20
+
+
 @dataclass
 class ModelComparison:
     matrix: CourseMatrix
@@ -41,17 +48,15 @@ class ModelComparison:
 def _design(matrix: CourseMatrix, seed: int, test_fraction: float) -> DataFrame:
     """Feature vectors with the split, persisted for both fits.
 
-    Tree building is compute-bound per level, so the design keeps at least
-    one partition per core (more when the matrix is large).
+    The forest draws its samples partition by partition. Courses are therefore dealt by
+    their key into a number of partitions that follows from the matrix alone, and sorted
+    there, so that the same courses give the same forest on any cluster.
     """
-    data = exact_split(with_features(matrix), matrix.key, seed, test_fraction)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    n = data.count()
-    cores = data.sparkSession.sparkContext.defaultParallelism
-    sized = sized_for_iteration(data, n, len(matrix.feature_names()) + 1, min_partitions=cores)
-    if sized is data:
-        return data
-    out = sized.persist(StorageLevel.MEMORY_AND_DISK)
+    data = exact_split(with_features(matrix), matrix.key, seed, test_fraction).persist(StorageLevel.MEMORY_AND_DISK)
+    values = data.count() * (len(matrix.feature_names()) + 1)
+    parts = max(DESIGN_PARTITIONS, math.ceil(values / PARTITION_VALUES))
+    out = (data.repartition(parts, matrix.key).sortWithinPartitions(matrix.key)
+           .persist(StorageLevel.MEMORY_AND_DISK))
     out.count()
     data.unpersist()
     return out

@@ -130,3 +130,24 @@ def test_constant_x_gives_null_line(spark):
     df = spark.createDataFrame([(1, 2.0, 3.0), (2, 2.0, 5.0)], "co_curso long, x double, y double")
     line = trend_line(df, "x", "y").first()
     assert line["slope"] is None and line["intercept"] is None
+
+
+def test_forest_does_not_depend_on_partitions(spark):
+    matrix = _share_matrix(spark, 90)
+    found = []
+    for parts in (1, 7):
+        compared = models.compare_models(matrix.with_df(matrix.df.repartition(parts)), top_importances=3)
+        found.append({r.co_curso: r.prediction for r in compared.forest_predictions.collect()})
+        listed = [r.value for r in compared.metrics.collect() if r.metric.startswith("importance_")]
+        assert len(listed) == 3 and listed == sorted(listed, reverse=True)
+    assert len(found[0]) == 18 and found[0] == pytest.approx(found[1], rel=1e-9)
+
+
+def test_wide_comparison_lists_fifteen_importances(spark, mid_dir):
+    got = {(r.model, r.metric): r.value for r in models.model_comparison_wide(spark, mid_dir).collect()}
+    courses = models.load_wide_matrix(spark, mid_dir).df.count()
+    for model in ("linear", "forest"):
+        assert got[model, "n_test"] == math.ceil(0.2 * courses)
+        assert got[model, "n_train"] == courses - got[model, "n_test"]
+    listed = [v for (_, metric), v in got.items() if metric.startswith("importance_")]
+    assert len(listed) == 15 and all(0 <= v <= 1 for v in listed)
