@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from cohortlens.operators import segmentation
 from cohortlens.operators.matrix import CourseMatrix, MapFeature
 from cohortlens.operators.segmentation import (best_kmeans_per_k, feature_vectors, fit_pca, kmeans_fits,
                                                nearest_centre, numbered_clusters, points_of, standardize)
@@ -68,6 +69,16 @@ def test_fits_together_equal_fits_alone_and_one_by_one(spark):
     assert [(len(c.centres), c.cost) for _, c in kmeans_fits(same, [3], starts=2)] == [(1, 0.0)] * 2
 
 
+def test_passes_over_many_rows_use_several_tasks(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(0, 1, (3 * segmentation.FIT_ROWS, 2))
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "key long, v array<double>").coalesce(1)
+    blocks = segmentation.in_blocks(points)
+    assert blocks.rdd.getNumPartitions() == 3
+    read = [np.frombuffer(r["v"]).reshape(-1, 2) for r in blocks.collect()]
+    assert np.array_equal(np.unique(np.concatenate(read), axis=0), np.unique(x, axis=0))
+
+
 def test_costs_are_no_higher_than_those_of_separate_fits(spark, small_dir):
     from pyspark.ml.clustering import KMeans
     std = standardize(segments.load_segmentation_matrix(spark, small_dir))
