@@ -2,38 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.blocks import save
 
+#: Edges that a task gathers before it joins them to the components it has found so far.
+GATHERED_EDGES = 1 << 20
+
+
+def small_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes of the edges and the smallest node each is connected with."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b, label = ends[:len(a)], ends[len(a):], np.arange(len(nodes))
+    while True:
+        low = np.minimum(label[a], label[b])
+        new = label.copy()
+        np.minimum.at(new, label[a], low)
+        np.minimum.at(new, label[b], low)
+        new = new[new]
+        if (new == label).all():
+            return nodes, nodes[label]
+        label = new
+
+
+def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edges of a partition as one edge from each node to the smallest it is connected with there."""
+    a, b, size = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+
+    def joined():
+        node, least = small_components(np.concatenate(a), np.concatenate(b))
+        return [node[node != least]], [least[node != least]]
 
-def _stars(edges: DataFrame, large: bool) -> DataFrame:
-    """Link each node's neighbours to the smallest of them: the larger ones, or those not larger."""
-    near = edges.union(edges.select("b", "a")) if large else edges
-    # the neighbours of a node are spread over as many shares as there are partitions; each share has one row here
-    shares = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    near = near.withColumn("share", F.pmod(F.xxhash64("b"), F.lit(shares)))
-    least = (near.groupBy("a", "share").agg(F.min("b").alias("least"))
-             .withColumn("least", F.least("a", F.min("least").over(Window.partitionBy("a")))))
-    linked = near.join(least, ["a", "share"])
-    if large:
-        linked = linked.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    else:
-        linked = linked.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
-            least.select("a", F.col("least").alias("b")))  # repeated for each share until the distinct below
-    return linked.where("a <> b").distinct()
+    for batch in batches:
+        a.append(np.asarray(batch.column("a"), np.int64))
+        b.append(np.asarray(batch.column("b"), np.int64))
+        size += batch.num_rows
+        if size > GATHERED_EDGES + len(a[0]):
+            (a, b), size = joined(), 0
+    a, b = joined()
+    for i in range(0, len(a[0]), 1 << 16):
+        yield pa.record_batch({"a": pa.array(a[0][i:i + (1 << 16)]), "b": pa.array(b[0][i:i + (1 << 16)])})
 
 
 def components(edges: DataFrame) -> DataFrame:
     """(id, component) of every node of the undirected edges (a, b); a component is its smallest id.
 
-    Alternates two star operations until every node points at the smallest one. Each
-    round is saved, so lost executors only repeat their own tasks. The edges of a node with
-    many neighbours are spread over partitions; only counts reach the driver.
+    In each round an edge to a node moves on to the smallest neighbour of that node, and
+    each partition then shortens the paths it holds, until every node points at the
+    smallest one. Each round is saved, so lost executors only repeat their own tasks. Only
+    counts reach the driver.
     """
-    edges = save(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                 .where("a <> b").distinct(), "links")
+    edges = save(edges.select("a", "b").where("a <> b").mapInArrow(_shortened, "a long, b long"), "links")
     before = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
@@ -41,4 +65,7 @@ def components(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
                 edges.select("b", "b").distinct())
         before = state
-        edges = save(_stars(_stars(edges, True), False), "links")
+        least = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("least"))
+        # a node's own edges stay in one partition, where two of them join what they lead to
+        moved = edges.join(least, "b", "left").select("a", F.coalesce("least", "b").alias("b")).repartition("a")
+        edges = save(moved.mapInArrow(_shortened, "a long, b long"), "links")

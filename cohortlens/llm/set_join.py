@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.blocks import BLOCK_BYTES, expand, id_and_text, save, squeeze
-from cohortlens.llm.components import components
+from cohortlens.llm.components import components, small_components
 from cohortlens.llm.textops import (arrow_text, group_bounds, lower_ascii, mix, ranges, slices, span_hashes,
                                     text_slices, word_bounds)
 
@@ -20,6 +20,8 @@ GROUP_DOCS = 4000
 GROUP_BYTES = 16 << 20
 #: Signatures that meet in one task, on average.
 SHARD_SIGNATURES = 3 << 20
+#: Signatures that are worth a task of their own.
+TASK_SIGNATURES = 3 << 18
 #: Slices in which those of a task are sorted, one at a time, to save memory.
 MEET_SLICES = 8
 #: Parts that the differing shingles of two barely linked sets would fill, per part dealt, in selective signatures.
@@ -201,19 +203,28 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out
 
 
-def _small_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Nodes of the edges and the smallest node each is connected with."""
-    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b, label = ends[:len(a)], ends[len(a):], np.arange(len(nodes))
-    while True:
-        low = np.minimum(label[a], label[b])
-        new = label.copy()
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        new = new[new]
-        if (new == label).all():
-            return nodes, nodes[label]
-        label = new
+def _merged_in_block(text: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, signature) with each signature once, so that texts which meet here leave together.
+
+    They go under the smallest id they are connected with. Each of the others shares one more
+    signature with it, of its own.
+    """
+    order = np.argsort(found)
+    heads = group_bounds(found[order])
+    count = np.diff(heads)
+    one = order[heads[:-1]]
+    several = np.repeat(count > 1, count)
+    node, least = small_components(np.repeat(text[one], count)[several], text[order][several])
+    text, found = text[one], found[one]
+    if len(node):
+        at = np.minimum(np.searchsorted(node, text), len(node) - 1)
+        text = np.where(node[at] == text, least[at], text)
+    # in the order of the texts, ids compress better
+    by = np.argsort(one)
+    text, found = text[by], found[by]
+    node, least = node[node != least], least[node != least]
+    own = mix(node.view(np.uint64) ^ np.uint64(0x2545F4914F6CDD1D))
+    return np.concatenate([text, node, least]), np.concatenate([found, own, own])
 
 
 def _excess() -> Column:
@@ -245,7 +256,7 @@ def candidate_links(texts: DataFrame, signer: Callable, words: int, percent: int
         kept: list = []
 
         def rows():
-            text, found = (np.concatenate(c) for c in zip(*kept))
+            text, found = _merged_in_block(*(np.concatenate(c) for c in zip(*kept)))
             shard = (mix(found) % np.uint64(shards)).astype(np.int64)
             by = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[by], np.arange(shards + 1))
@@ -284,14 +295,14 @@ def candidate_links(texts: DataFrame, signer: Callable, words: int, percent: int
             count = np.diff(heads)
             several = np.repeat(count > 1, count)
             first = np.repeat(ids[order[heads[:-1]]], count)[several]
-            node, least = _small_components(first, ids[order][several])
+            node, least = small_components(first, ids[order][several])
             left.append(node)
             right.append(least)
-        node, least = _small_components(np.concatenate(left), np.concatenate(right))
-        return pa.table({"a": pa.array(node), "b": pa.array(least)})
+        node, least = small_components(np.concatenate(left), np.concatenate(right))
+        return pa.table({"a": pa.array(node[node != least]), "b": pa.array(least[node != least])})
 
     return (texts.mapInArrow(sign, "shard int, found binary, ids binary").groupBy("shard")
-            .applyInArrow(meet, "a long, b long").where("a <> b").distinct())
+            .applyInArrow(meet, "a long, b long"))
 
 
 def likely_members(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -318,13 +329,14 @@ def divide_large_groups(groups: DataFrame, source: DataFrame, lengths: DataFrame
     """
     large = (groups.join(lengths, "id").groupBy("component").agg(_excess().alias("excess"))
              .where("excess > 1").select("component"))
-    members = save(groups.join(large, "component", "left_semi").select("id"), "members")
+    members = save(groups.join(large, "component", "left_semi").select("id").distinct(), "members")
     n = members.count()
     if not n:
         return groups
-    texts = likely_members(source, members)
+    # not a semi join, which Spark would move ahead of the bitmap, so that all texts were shuffled
+    texts = likely_members(source, members).join(members.hint("merge"), "id")
     per_set = 2 * max(_deals(group, percent)[1] for group in range(-1, 60))
-    links = candidate_links(texts.join(members.hint("merge"), "id", "left_semi"), selective_signatures, words, percent,
+    links = candidate_links(texts, selective_signatures, words, percent,
                             max(shards, -(-n * per_set // SHARD_SIGNATURES)))
     return groups.join(large, "component", "left_anti").select("id", "component").union(components(links))
 
@@ -361,7 +373,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     .select("id", "n_shingles", "n_bytes", "n_signatures", F.coalesce("same", "id").alias("same")), "sets")
     # few shards, as a document meets its candidates once in each, but enough for the signatures there are
     total = measured.agg(F.sum("n_signatures")).first()[0] or 0
-    shards = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4, -(-total // SHARD_SIGNATURES))
+    cores = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4
+    shards = max(1, min(cores, -(-total // TASK_SIGNATURES)), -(-total // SHARD_SIGNATURES))
 
     edges = candidate_links(source, signatures, words, percent, shards)
     same = measured.select("id", "same").distinct()

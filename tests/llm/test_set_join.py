@@ -5,8 +5,8 @@ import numpy as np
 
 from cohortlens.llm import set_join
 from cohortlens.llm.components import components
-from cohortlens.llm.set_join import (comparison_tasks, likely_members, linked_sets, near_duplicates, selective_signatures,
-                                      signature_counts, signatures)
+from cohortlens.llm.set_join import (candidate_links, comparison_tasks, likely_members, linked_sets, near_duplicates,
+                                      selective_signatures, signature_counts, signatures)
 from tests.llm.frames import documents, repeated_texts, sentence
 
 
@@ -68,6 +68,29 @@ def test_few_long_texts_are_compared_in_parts(spark, monkeypatch):
     assert {r.id: (r.n_shingles, r.component) for r in got} == expected(rows, 4, 85)
 
 
+def test_near_copies_give_few_candidate_links(spark):
+    rng = random.Random(8)
+    words = sentence(rng, 300).split(" ")
+    rows = [(i, " ".join(words[:i] + ["edit"] + words[i + 1:])) for i in range(200)]
+    texts = documents(spark, rows).selectExpr("doc_id AS id", "text").coalesce(2)
+    links = candidate_links(texts, signatures, 4, 85, 16).collect()
+    assert len(links) < 2 * len(rows)
+    assert dict(components(spark.createDataFrame(links)).collect()) == {i: 0 for i in range(200)}
+
+
+def test_only_members_of_large_groups_are_shuffled_again(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(set_join, "GROUP_DOCS", 5)
+    monkeypatch.setattr(set_join, "candidate_links", lambda texts, *rest: seen.append(texts) or spark.createDataFrame([], "a long, b long"))
+    texts = spark.range(1000).selectExpr("id", "concat('text ', id) AS text")
+    groups = spark.range(40).selectExpr("id", "id - id % 20 AS component")
+    set_join.divide_large_groups(groups, texts, texts.selectExpr("id", "8L AS n_bytes"), 4, 85, 2)
+    assert sorted(r.id for r in seen[0].collect()) == list(range(40))
+    plan = seen[0]._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [line for line in plan if "Join " in line]
+    assert "merge" in joins[0] and "broadcast" in joins[1]  # the bitmap comes first
+
+
 def test_no_member_is_left_out(spark, monkeypatch):
     texts = spark.range(-5000, 5000).selectExpr("id", "'x' AS text")
     ids = texts.where("id % 10 = 0").select("id")
