@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.textops import arrow_text
+from cohortlens.llm.textops import arrow_text, free_memory
 from cohortlens.session import run_dir
 
 #: Bytes of text in a block. A task needs some 50 times as much memory. Requests grow with
@@ -91,9 +91,8 @@ def write_blocks(docs: DataFrame, id_col: str, text_col: str, one_space: bool =
 
         for batch in batches:
             data, offsets = arrow_text(batch.column(1))
-            raw = data.tobytes()
             for k, i in enumerate(batch.column(0).to_pylist()):
-                text = raw[offsets[k]:offsets[k + 1]]
+                text = data[offsets[k]:offsets[k + 1]].tobytes()
                 text = b" ".join(text.split()) if one_space else text
                 if texts and size + len(text) > block_bytes:
                     yield row()
@@ -103,6 +102,7 @@ def write_blocks(docs: DataFrame, id_col: str, text_col: str, one_space: bool =
                 size += len(text)
         if texts:
             yield row()
+        free_memory()
 
     packed = id_and_text(docs, id_col, text_col).mapInArrow(pack, BLOCK_COLUMNS)
     return save_buckets(packed.withColumn("block", F.monotonically_increasing_id()), "block", "blocks")
@@ -136,15 +136,20 @@ def exchange(blocks: DataFrame, ask: Callable, answer: Callable, finish: Callabl
                         {"shard": pa.array(columns[0], pa.int32()),
                          "block": pa.array([row["block"]] * len(columns[0]), pa.int64())}
                         | {c: pa.array(v, pa.binary()) for c, v in zip(asked, columns[1:])})
+                del rows
+                free_memory()
 
     def serve(table):
         rows = list(answer(table))
+        free_memory()
         columns = list(zip(*rows)) or [()] * (2 + len(replied))
         return pa.table({"block": pa.array(columns[0], pa.int64()), "shard": pa.array(columns[1], pa.int32())}
                         | {c: pa.array(v, pa.binary()) for c, v in zip(replied, columns[2:])})
 
     def end(mine, answers):
-        return finish(mine.to_pylist()[0], answers, shards)
+        result = finish(mine.to_pylist()[0], answers, shards)
+        free_memory()
+        return result
 
     binary = lambda names: "".join(f", {c} binary" for c in names)
     requests = blocks.mapInArrow(send, f"shard int, block long{binary(asked)}")
@@ -163,6 +168,7 @@ def summed_counts(df: DataFrame, numbers: Callable, slots: int) -> np.ndarray:
         for batch in batches:
             for x in numbers(batch):
                 total += np.bincount(x, minlength=slots)
+            free_memory()
         if total.any():
             yield pa.record_batch({"part": pa.array(range(_SKETCH_PARTS), pa.int32()),
                                    "counts": pa.array([squeeze(x) for x in np.split(total, _SKETCH_PARTS)], pa.binary())})

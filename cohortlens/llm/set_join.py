@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.blocks import BLOCK_BYTES, expand, id_and_text, save, squeeze
 from cohortlens.llm.components import components, small_components
-from cohortlens.llm.textops import (arrow_text, group_bounds, lower_ascii, mix, ranges, slices, span_hashes,
-                                    text_slices, word_bounds)
+from cohortlens.llm.textops import (arrow_text, free_memory, group_bounds, lower_ascii, mix, ranges, slices,
+                                    span_hashes, text_slices, word_bounds)
 
 #: Documents of a candidate group that are compared in one task; larger groups are compared in pairs of parts.
 GROUP_DOCS = 4000
@@ -277,8 +277,11 @@ def candidate_links(texts: DataFrame, signer: Callable, words: int, percent: int
             if size > BLOCK_BYTES:
                 yield rows()
                 kept, size, seen = [], 0, set()
+                free_memory()
         if kept:
             yield rows()
+        kept = []
+        free_memory()
 
     def meet(table: pa.Table) -> pa.Table:
         left, right = [], []
@@ -299,6 +302,8 @@ def candidate_links(texts: DataFrame, signer: Callable, words: int, percent: int
             left.append(node)
             right.append(least)
         node, least = small_components(np.concatenate(left), np.concatenate(right))
+        del found, ids, order, heads, count, several, first
+        free_memory()
         return pa.table({"a": pa.array(node[node != least]), "b": pa.array(least[node != least])})
 
     return (texts.mapInArrow(sign, "shard int, found binary, ids binary").groupBy("shard")
@@ -366,6 +371,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                    "n_bytes": pa.array(np.diff(offsets)),
                                    "n_signatures": pa.array(signature_counts(np.diff(bounds), percent)),
                                    "x": pa.array(x.view(np.int64)), "y": pa.array(y.view(np.int64))})
+        free_memory()
 
     measured = save(source.mapInArrow(measure, "id long, n_shingles long, n_bytes long, n_signatures long, x long, y long"), "sets")
     classes = measured.where("n_shingles > 0").groupBy("n_shingles", "x", "y").agg(F.min("id").alias("same"))
@@ -400,6 +406,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             _, first, inverse = np.unique(label, return_index=True, return_inverse=True)
             left.append(ids[rows])
             right.append(ids[rows[first[inverse]]])
+        del sets, data
+        free_memory()
         return pa.table({"a": pa.array(np.concatenate(left)), "b": pa.array(np.concatenate(right))})
 
     links = (likely_members(source, placed).join(placed.hint("merge"), "id").select("task", "team", "id", "text").groupBy("task")

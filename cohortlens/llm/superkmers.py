@@ -22,8 +22,6 @@ from cohortlens.llm.textops import (group_bounds, load_words, mix, ranges, slice
 
 #: Bytes of pieces that a shard compares at once; a minimiser is never divided.
 CHUNK_BYTES = 1 << 20
-#: Pieces whose windows are marked at a time, to save memory.
-MARKED_PIECES = 1 << 13
 #: Compression level of the pieces, which are most of what is shuffled.
 PIECE_LEVEL = 6
 
@@ -165,38 +163,39 @@ def _answers(table, first_holders: Callable) -> Iterator[tuple]:
         earlier = holder[i] < own[i]
         i, j = i[earlier], j[earlier]
         begin = np.repeat(np.cumsum(windows[s]) - windows[s], windows[s])[i]
-        found.append((owner[i], i - begin, j - begin, holder[i]))
+        found.append((owner[i], i - begin, j - begin))
         a = b
-    piece, begin, end, holder = (np.concatenate(x) for x in zip(*found))
+    piece, begin, end = (np.concatenate(x) for x in zip(*found))
     by = np.argsort(piece, kind="stable")
     cuts = np.searchsorted(piece[by], at)
     for i in range(len(keys)):
         s = by[cuts[i]:cuts[i + 1]]
         if len(s):
             yield (rows["block"][i], rows["shard"][i], squeeze(piece[s] - at[i]),
-                   squeeze(begin[s].astype(np.int32)), squeeze(end[s].astype(np.int32)), squeeze(holder[s]))
+                   squeeze(begin[s].astype(np.int32)), squeeze(end[s].astype(np.int32)))
 
 
 def _covered(ids: np.ndarray, n_tokens: int, window: int, p: Pieces, answers) -> np.ndarray:
     """Which tokens lie in a window that an earlier document holds."""
-    at = np.cumsum(p.windows) - p.windows
-    holder = np.repeat(p.first, p.windows)
-    told = np.zeros(len(p.first), bool)
-    for r in answers.to_pylist():
-        group = expand(r["piece"], "i8") + p.shards[r["shard"]]
-        begin, end = (expand(r[c], "i4").astype(np.int64) for c in ("begin", "end"))
-        holder[ranges(at[group] + begin, end - begin)] = np.repeat(expand(r["holder"], "i8"), end - begin)
-        told[group] = True
     change = np.zeros(n_tokens + 1, np.int32)
-    todo = np.flatnonzero(told[p.group] | (p.first[p.group] < ids[p.doc]))
-    for a in range(0, len(todo), MARKED_PIECES):
-        s = todo[a:a + MARKED_PIECES]
-        count = p.windows[p.group[s]]
-        where = ranges(p.start[s], count)[holder[ranges(at[p.group[s]], count)] < np.repeat(ids[p.doc[s]], count)]
-        if len(where):
-            gap = np.flatnonzero(np.diff(where) > 1)
-            np.add.at(change, where[np.concatenate([[0], gap + 1])], 1)
-            np.add.at(change, where[np.concatenate([gap, [len(where) - 1]])] + window, -1)
+
+    def mark(first, last):
+        """From one window to another, both included."""
+        np.add.at(change, first, 1)
+        np.add.at(change, last + window, -1)
+
+    # an equal piece of an earlier document in this block holds every window
+    known = p.first[p.group] < ids[p.doc]
+    mark(p.start[known], p.start[known] + p.windows[p.group[known]] - 1)
+    todo = np.flatnonzero(~known)
+    todo = todo[np.argsort(p.group[todo], kind="stable")]
+    group = p.group[todo]
+    for shard, piece, begin, end in zip(*(answers.column(c).to_pylist() for c in ("shard", "piece", "begin", "end"))):
+        told = expand(piece, "i8") + p.shards[shard]
+        low = np.searchsorted(group, told)
+        count = np.searchsorted(group, told, "right") - low
+        start = p.start[todo[ranges(low, count)]]
+        mark(start + np.repeat(expand(begin, "i4"), count), start + np.repeat(expand(end, "i4"), count) - 1)
     return np.cumsum(change, out=change)[:-1] > 0
 
 
@@ -226,4 +225,4 @@ def repeated_tokens(blocks: DataFrame, tokens: Callable, window: int, first_hold
         ids, data, offsets, bounds, pieces = find_pieces(row, tokens, window, classes, shards)
         return finish(ids, data, offsets, bounds, _covered(ids, int(bounds[-1]), window, pieces, answers))
 
-    return exchange(blocks, ask, answer, end, "key windows first size text", "piece begin end holder", result)
+    return exchange(blocks, ask, answer, end, "key windows first size text", "piece begin end", result)

@@ -6,6 +6,8 @@ works on that buffer as a whole, so its cost is a few passes per byte.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,6 +29,18 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def free_memory() -> None:
+    """Hand the memory of arrays that are gone back to the system.
+
+    Spark's Python workers live on between tasks. Left alone, each would hold on to the most
+    it ever used, beside the memory of the executor's JVM.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
+
+
 def arrow_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column and its offsets; nulls are empty."""
     if isinstance(column, pa.ChunkedArray):

@@ -1,5 +1,9 @@
 import random
+import re
+import sys
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from cohortlens.llm.suffix_dedup import maximal_repeats, remove_repeated_bytes
@@ -50,6 +54,22 @@ def test_byte_strings_match_brute_force(spark, partitions):
     assert sum(r.n_removed for r in got.values()) > 5000
 
 
+@pytest.mark.skipif(sys.platform != "linux", reason="reads /proc")
+def test_workers_give_back_the_memory_of_finished_blocks(spark):
+    rng = random.Random(4)
+    # made-up texts of random letters, about two blocks of them
+    docs = documents(spark, [(i, "%x" % rng.getrandbits(4 * 12_000)) for i in range(1000)]).coalesce(1)
+    assert remove_repeated_bytes(docs).agg({"n_removed": "sum"}).first()[0] == 0
+
+    def held(batches):
+        for _ in batches:
+            status = Path("/proc/self/status").read_text()
+            yield pa.record_batch({"mb": pa.array([int(re.search(r"RssAnon:\s+(\d+)", status)[1]) >> 10])})
+
+    found = [r.mb for r in spark.range(0, 64, 1, 16).mapInArrow(held, "mb long").collect()]
+    assert max(found) < 150, found
+
+
 def test_no_documents(spark):
     none = documents(spark, [(1, "a")]).where("doc_id > 1")
     assert remove_repeated_windows(none).count() == 0
