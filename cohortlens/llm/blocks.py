@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ def save(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def save_buckets(df: DataFrame, key: str, job: str) -> DataFrame:
+def save_buckets(df: DataFrame, key: str, job: str, path: str | None = None) -> DataFrame:
     """Like ``save``, in buckets of ``key``: rows that meet this table by the key come to it, and it stays put.
 
     Spark keeps buckets only for tables of its catalog. The entry is dropped again at once;
@@ -60,7 +61,7 @@ def save_buckets(df: DataFrame, key: str, job: str) -> DataFrame:
     spark = df.sparkSession
     name = f"{job}_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.bucketBy(buckets, key).option("path", run_dir(spark, job)).format("parquet").saveAsTable(name)
+    df.write.bucketBy(buckets, key).option("path", path or run_dir(spark, job)).format("parquet").saveAsTable(name)
     saved = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return saved
@@ -73,7 +74,7 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def write_blocks(docs: DataFrame, id_col: str, text_col: str, one_space: bool = False,
-                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                 block_bytes: int = BLOCK_BYTES, *, path: str | None = None) -> DataFrame:
     """Blocks (block, ids, sizes, text) of all documents, saved in the shared folder.
 
     ``one_space`` joins the words of each text by single spaces.
@@ -105,7 +106,19 @@ def write_blocks(docs: DataFrame, id_col: str, text_col: str, one_space: bool =
         free_memory()
 
     packed = id_and_text(docs, id_col, text_col).mapInArrow(pack, BLOCK_COLUMNS)
-    return save_buckets(packed.withColumn("block", F.monotonically_increasing_id()), "block", "blocks")
+    return save_buckets(packed.withColumn("block", F.monotonically_increasing_id()), "block", "blocks", path)
+
+
+@contextmanager
+def short_lived_blocks(docs: DataFrame, id_col: str, text_col: str) -> Iterator[DataFrame]:
+    """Blocks as by ``write_blocks``, whose files go at the end. Save before that what is made from them."""
+    spark = docs.sparkSession
+    path = run_dir(spark, "blocks")
+    try:
+        yield write_blocks(docs, id_col, text_col, path=path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def read_block(ids: bytes, sizes: bytes, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

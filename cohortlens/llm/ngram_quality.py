@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.blocks import exchange, expand, read_block, save, squeeze, write_blocks
+from cohortlens.llm.blocks import exchange, expand, read_block, save, short_lived_blocks, squeeze
 from cohortlens.llm.textops import group_bounds, mix, slices
 
 #: Bytes in an n-gram; the first ORDER - 1 of them are the context.
@@ -124,7 +124,12 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     others are ``held_out``. Each block asks for the n-grams that it holds; shards of n-grams
     that share a byte pair join these with the trained counts.
     """
-    blocks = _mark_trusted(write_blocks(docs, id_col, text_col), trusted)
+    with short_lived_blocks(docs, id_col, text_col) as blocks:
+        return save(_score(_mark_trusted(blocks, trusted)), "perplexity")
+
+
+def _score(blocks: DataFrame) -> DataFrame:
+    """The result of ``perplexities`` for marked blocks."""
 
     def counted(row):
         """Per slice of a block: the n-grams at every byte, which of them to train on, ids and bounds."""
@@ -236,7 +241,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     as average. Rows without an id are left out; every other row has one result, and rows
     that repeat an id count as of one language, the first by name.
     """
-    scored = save(perplexities(docs, trusted, id_col, text_col), "perplexity")
+    scored = perplexities(docs, trusted, id_col, text_col)
     checked = scored.where("held_out")
     total = checked.agg(F.sum("bits") / F.sum("n_bytes")).first()[0] or 0.0
     perplexity = F.pow(2.0, (F.col("bits") + PRIOR_BYTES * total) / (F.col("n_bytes") + PRIOR_BYTES))

@@ -2,6 +2,8 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.blocks import write_blocks
 from cohortlens.llm.mixing import fit_rates, mix_documents
 from cohortlens.llm.ngram_quality import discounts, judge_quality, level_counts, log_probabilities, perplexities, rare_counts
+from cohortlens.session import work_dir
 from tests.llm.frames import documents, repeated_texts, sentence
 
 
@@ -66,6 +69,14 @@ def test_information_matches_a_plain_model_however_texts_are_dealt(spark, monkey
         assert bits.keys() == want.keys() and all(abs(bits[i] - want[i]) <= 1e-5 * (1 + want[i]) for i in want)
 
 
+def test_blocks_are_removed_once_the_result_is_saved(spark):
+    folder = Path(urlparse(work_dir(spark)).path, "cohortlens", "blocks")
+    before = set(folder.glob("*"))
+    docs = documents(spark, [(1, "one text"), (2, "another")])
+    assert perplexities(docs, docs.selectExpr("doc_id AS id")).count() == 2
+    assert set(folder.glob("*")) == before
+
+
 def test_repeated_ids_give_one_result_a_row(spark):
     docs = documents(spark, [(1, "one text"), (1, "other text"), (2, "a third one")]).withColumn(
         "lang", F.when(F.col("text") == "one text", "de").otherwise("en"))
