@@ -30,8 +30,6 @@ BLOCK_BYTES = 6 << 20
 SKETCH_SLOTS = 1 << 18
 _SKETCH_PARTS = 16
 
-BLOCK_COLUMNS = "ids binary, sizes binary, text binary"
-
 
 def squeeze(array: np.ndarray | bytes, level: int = 1) -> bytes:
     """The bytes of an array, compressed, after their length."""
@@ -74,11 +72,15 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def write_blocks(docs: DataFrame, id_col: str, text_col: str, one_space: bool = False,
-                 block_bytes: int = BLOCK_BYTES, *, path: str | None = None) -> DataFrame:
+                 block_bytes: int = BLOCK_BYTES, *, path: str | None = None,
+                 form: Callable | None = None, columns: str = "sizes text") -> DataFrame:
     """Blocks (block, ids, sizes, text) of all documents, saved in the shared folder.
 
-    ``one_space`` joins the words of each text by single spaces.
+    ``one_space`` joins the words of each text by single spaces. ``form(sizes, text)`` may
+    return other binary ``columns``, in their order, to be kept in place of sizes and text.
     """
+    names = ["ids", *columns.split()]
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[int] = []
         texts: list[bytes] = []
@@ -86,9 +88,9 @@ def write_blocks(docs: DataFrame, id_col: str, text_col: str, one_space: bool =
 
         def row():
             sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-            return pa.record_batch({"ids": pa.array([squeeze(np.array(ids, np.int64))], pa.binary()),
-                                    "sizes": pa.array([squeeze(sizes)], pa.binary()),
-                                    "text": pa.array([squeeze(b"".join(texts))], pa.binary())})
+            text = b"".join(texts)
+            values = [np.array(ids, np.int64), *(form(sizes, text) if form else (sizes, text))]
+            return pa.record_batch({c: pa.array([squeeze(x)], pa.binary()) for c, x in zip(names, values)})
 
         for batch in batches:
             data, offsets = arrow_text(batch.column(1))
@@ -105,7 +107,7 @@ def write_blocks(docs: DataFrame, id_col: str, text_col: str, one_space: bool =
             yield row()
         free_memory()
 
-    packed = id_and_text(docs, id_col, text_col).mapInArrow(pack, BLOCK_COLUMNS)
+    packed = id_and_text(docs, id_col, text_col).mapInArrow(pack, ", ".join(f"{c} binary" for c in names))
     return save_buckets(packed.withColumn("block", F.monotonically_increasing_id()), "block", "blocks", path)
 
 

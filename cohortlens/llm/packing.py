@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.blocks import save, write_blocks
-from cohortlens.llm.token_ids import cut_pieces, tokenize, tokenizer_json
+from cohortlens.llm.blocks import save
+from cohortlens.llm.token_ids import cut_pieces, tokenize, tokenizer_json, write_word_blocks
 from cohortlens.llm.textops import group_bounds
 
 #: Rounds of the multiplicative-weights solver.
@@ -146,7 +146,7 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = 2048, end_i
                          "length": pa.array(length), "ids_crc32": pa.array(crc, pa.int64()),
                          "block": pa.array(np.full(len(text), block)), "nth": pa.array(nth)})
 
-    blocks = write_blocks(docs, id_col, text_col)
+    blocks = write_word_blocks(docs, definition, id_col, text_col)
     pieces = tokenize(blocks, definition, end_id, finish,
                       "id long, piece int, start long, length long, ids_crc32 long, block long, nth long")
     return pack_pieces(save(pieces, "pieces"), capacity)

@@ -97,23 +97,31 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the white-space separated words, and each text's first word."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray,
+                kinds: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the white-space separated words, and each text's first word.
+
+    With ``kinds``, a number for every byte value, words are also cut where kinds 1 and 2 meet.
+    """
     if not len(data):
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
     solid = ~_SPACE[data]
     joined = np.zeros(len(data) + 1, bool)  # byte i continues the word of byte i - 1
     joined[1:-1] = solid[1:] & solid[:-1]
+    if kinds is not None:
+        kind = kinds[data]
+        joined[1:-1] &= (kind[1:] | kind[:-1]) != 3
     joined[offsets] = False
     starts = np.flatnonzero(solid & ~joined[:-1])
     ends = np.flatnonzero(solid & ~joined[1:]) + 1
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words as an Arrow dictionary array, and each text's first word."""
-    starts, ends, bounds = word_bounds(data, offsets)
+def distinct_words(data: np.ndarray, offsets: np.ndarray,
+                   kinds: np.ndarray | None = None) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words, as cut by ``word_bounds``, as an Arrow dictionary array, and each text's first word."""
+    starts, ends, bounds = word_bounds(data, offsets, kinds)
     at = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
     letters = data[~_SPACE[data]]
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(at), pa.py_buffer(letters)])

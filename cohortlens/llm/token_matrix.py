@@ -6,8 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.llm.blocks import write_blocks
-from cohortlens.llm.token_ids import cut_pieces, tokenize, tokenizer_json
+from cohortlens.llm.token_ids import cut_pieces, tokenize, tokenizer_json, write_word_blocks
 
 
 class RoomTree:
@@ -90,7 +89,7 @@ def token_matrix(docs: DataFrame, definition: str, capacity: int = 2048, end_id:
             "segment_ends": pa.ListArray.from_arrays(pa.array(cuts + np.arange(n + 1), pa.int32()), pa.array(ends)),
             "doc_id": per_row(ids[text]), "first_position": per_row(start)})
 
-    return tokenize(write_blocks(docs, id_col, text_col), definition, end_id, finish,
+    return tokenize(write_word_blocks(docs, definition, id_col, text_col), definition, end_id, finish,
                     "block long, row int, ids binary, segment_ends array<int>, doc_id array<long>, first_position array<long>")
 
 

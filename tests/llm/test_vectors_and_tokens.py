@@ -1,16 +1,18 @@
 import hashlib
 import os
 import random
+import string
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from cohortlens.llm.blocks import expand
 from cohortlens.llm.cover_tree import nearest_by_inner_product
 from cohortlens.llm.fingerprints import digests, fingerprint_with_next, likeness
 from cohortlens.llm.packing import best_pattern, pack_documents, solve_patterns
-from cohortlens.llm.token_ids import tokenizer_json
+from cohortlens.llm.token_ids import tokenizer_json, write_word_blocks
 from cohortlens.llm.token_matrix import best_fit_decreasing, token_matrix
 from cohortlens.llm.toxicity import _Fold, fold, learn_lexicon, score_toxicity
 from tests.llm.frames import documents, repeated_texts, sentence
@@ -67,6 +69,28 @@ def test_packed_documents_hold_every_token_once(spark, tokens):
     assert len(rows_of) <= 1.05 * sum(r.length for r in pieces) / 256 + 1
 
 
+def test_punctuation_and_case_change_no_token(spark, tokens):
+    rng = random.Random(3)
+    signs = string.ascii_letters * 2 + string.punctuation * 2 + "0123456789 \t\x01\x1c\xa0éÉßİıǰẖ…—’中\u0301\u0307\u030c\u0331"
+    odd = ["<|endoftext|>", "x.<|endoftext|>,Y", "<|ENDOFTEXT|>", "<|", "|>", "'S", "'re", "n't", "DON'T!", "h\u0331", "H\u0331", "J\u030c"]
+    rows = [(i, "".join(rng.choice(odd) if rng.random() < 0.1 else rng.choice(signs) for _ in range(rng.randrange(60))))
+            for i in range(3000)]  # made up for this test, with the tokenizer's own markers among the text
+    rows += [(3000, None), (3001, ""), (3002, " \n ")]
+    found: dict = {}
+    for r in pack_documents(documents(spark, rows), tokenizer_json(), capacity=256).collect():
+        found[r.id] = (r.length, r.ids_crc32)
+    assert found == {i: (len(x), zlib.crc32(np.array(x, "<u4").tobytes())) for i, x in ((i, tokens(t)) for i, t in rows)}
+    assert [r.segment_ends for r in token_matrix(documents(spark, rows[-3:]).coalesce(1), tokenizer_json()).collect()] == [[0, 1, 2, 3]]
+
+
+def test_a_word_is_kept_once_whatever_marks_stand_beside_it(spark):
+    df = documents(spark, [(1, "river, (river) river. river; 'river'"), (2, "river... [river] river!")]).coalesce(1)
+    blocks = write_word_blocks(df, tokenizer_json(), "doc_id", "text").collect()
+    kept = [expand(b.word).tobytes()[a - n:a].decode() for b in blocks
+            for n, a in zip(expand(b["size"], "i4").tolist(), np.cumsum(expand(b["size"], "i4")).tolist())]
+    assert sorted(kept) == sorted(["river", ",", "(", ")", ".", ";", "'river'", "...", "[", "]", "!"])
+
+
 def test_patterns_cover_every_length_exactly():
     rng = np.random.default_rng(1)
     for n in (0, 1, 50, 3000):
