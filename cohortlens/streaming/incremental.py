incremental_course_features: read every table once for all load batches

Symptom: Bringing the stored course matrix up to date read the respondent tables about twenty times for six load batches, and more often the longer the backlog.
Evidence: On 0.11 GB, 97,781,667 rows read, 1,120 task seconds and 503 JVM CPU seconds per GB. Each batch searched the load times twice, read its rows from all tables (the ratings twice), and read them again because the cached statistics were not reused when old and new courses were merged.
Fix: One pass over the load times finds all batches, and one pass over each table reduces them to statistics, stored by batch and merged one after another as before. Batches now end with a whole day (UTC) instead of an exact time after their first row, so a run limited by max_batches may stop a few hours earlier or later; the finished matrix is the same.
Effect: at 1 GB of input CPU 1056 -> 583 s, shuffle 0.46 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 9.21 -> 1.38 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 50 -> 101 MB; at 6 GB of input CPU 2984 -> 1709 s, shuffle 3.53 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 55.15 -> 8.20 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 268 -> 436 MB; with hot keys, at 1 GB of input CPU 1080 -> 611 s, shuffle 0.43 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 9.13 -> 1.35 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 42 -> 101 MB.

@@ -1,9 +1,12 @@
 """Keeping the core course matrix current as respondent rows load.
 
-Rows are applied in batches of load time. Each batch is reduced to per-course
-sufficient statistics (sums and counts of valid scores, of the two
+Rows are applied in batches of whole days of load time. Each batch is reduced to
+per-course sufficient statistics (sums and counts of valid scores, of the two
 sentinel-free ratings and of study effort; counts per admission code), which
-add up exactly. Each batch writes a new version under one folder:
+add up exactly. One pass over the load times finds the batches of a run, and one
+pass over the tables reduces all of them, so a longer backlog is not read more
+often; what each batch adds is kept in ``batches/<id>``. Each batch writes a new
+version under one folder:
 
 * ``stats/<id>``: the previous statistics plus the batch;
 * ``matrix/<id>``: untouched courses carried over, changed courses recomputed
@@ -23,13 +26,13 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.parsing import normalize_code, ordinal_code, parse_number
 from cohortlens.operators.clean import no_off_scale, valid_score
+from cohortlens.operators.joins import bounded_broadcast
 from cohortlens.operators.shares import discover_domain, zero_map
 from cohortlens.sources.tables import read_table
 
@@ -44,23 +47,23 @@ MATRIX_SCHEMA = ("co_curso long, nt_ger double, qe_i63 double, qe_i57 double, "
 
 def contributions(exam: DataFrame, perception: DataFrame, admission: DataFrame,
                   study: DataFrame) -> DataFrame:
-    """Per (course, metric, key): sum and count contributed by the given rows."""
+    """Per (batch, course, metric, key): sum and count contributed by the given rows."""
     def rows(df, metric, value, key=F.lit(""), cond=F.lit(True)):
         return (df.where(cond & F.col(KEY).isNotNull())
-                .select(KEY, F.lit(metric).alias("metric"), key.alias("key"),
+                .select("batch", KEY, metric.alias("metric"), key.alias("key"),
                         value.cast("double").alias("v")).where(F.col("v").isNotNull()))
     pair = ["qe_i63", "qe_i57"]
-    parsed = perception.select(KEY, *[parse_number(c).alias(c) for c in pair])
+    parsed = perception.select("batch", KEY, *[parse_number(c).alias(c) for c in pair])
     ok = F.col("qe_i63").isNotNull() & F.col("qe_i57").isNotNull() & no_off_scale(pair)
+    ratings = parsed.where(ok).unpivot(["batch", KEY], pair, "question", "rating")
     parts = [
-        rows(exam, "score", valid_score("nt_ger")),
-        rows(parsed, "qe_i63", F.col("qe_i63"), cond=ok),
-        rows(parsed, "qe_i57", F.col("qe_i57"), cond=ok),
-        rows(admission, "qe_i15", F.lit(1.0), key=normalize_code("qe_i15"),
+        rows(exam, F.lit("score"), valid_score("nt_ger")),
+        rows(ratings, F.col("question"), F.col("rating")),
+        rows(admission, F.lit("qe_i15"), F.lit(1.0), key=normalize_code("qe_i15"),
              cond=F.col("qe_i15").isNotNull()),
-        rows(study, "qe_i23", ordinal_code("qe_i23")),
+        rows(study, F.lit("qe_i23"), ordinal_code("qe_i23")),
     ]
-    return (reduce(DataFrame.unionByName, parts).groupBy(KEY, "metric", "key")
+    return (reduce(DataFrame.unionByName, parts).groupBy("batch", KEY, "metric", "key")
             .agg(F.sum("v").alias("s"), F.count(F.lit(1)).alias("n")))
 
 
@@ -94,6 +97,27 @@ def _loaded(df: DataFrame, after: int | None, upto: int | None = None) -> DataFr
     return df
 
 
+def rows_by_day(times: DataFrame, upto: int | None) -> list[Row]:
+    """Number of rows and last load time per UTC day, rows up to ``upto`` (applied) apart from later ones."""
+    micros = F.unix_micros("loaded_at")
+    applied = F.lit(False) if upto is None else micros <= upto
+    return (times.where(F.col("loaded_at").isNotNull())
+            .groupBy(F.floor(micros / DAY_MICROS).alias("day"), applied.alias("applied"))
+            .agg(F.max(micros).alias("last"), F.count(F.lit(1)).alias("n_rows")).collect())
+
+
+def split_batches(loads: list[Row], days: int) -> list[tuple[int, int]]:
+    """(last load time, number of rows) of each batch: a day with loads and those less than ``days`` days after it."""
+    batches, start = [], None
+    for r in sorted(loads, key=lambda r: r["last"]):
+        if start is None or r["day"] >= start + days:
+            start = r["day"]
+            batches.append((r["last"], r["n_rows"]))
+        else:
+            batches[-1] = (r["last"], batches[-1][1] + r["n_rows"])
+    return batches
+
+
 class IncrementalCoreMatrix:
     """A stored core matrix under ``store_dir``, advanced one batch of load times at a time."""
 
@@ -118,11 +142,16 @@ class IncrementalCoreMatrix:
             return self.spark.createDataFrame([], MATRIX_SCHEMA)
         return self.spark.read.schema(MATRIX_SCHEMA).parquet(f"{self.store}/matrix/{last['id']}")
 
-    def apply(self, batch: list[DataFrame], n_rows: int, upto: int, base: dict | None) -> dict:
-        """Merge a batch of the four tables into version ``base`` (None: into nothing) and commit."""
+    def save_batches(self, deltas: DataFrame) -> DataFrame:
+        """Store the statistics of several batches, so that merging one reads its own part only."""
+        path = f"{self.store}/batches/{uuid.uuid4().hex}"
+        deltas.write.partitionBy("batch").parquet(path)
+        return self.spark.read.schema(f"{STATS_SCHEMA}, batch int").parquet(path)
+
+    def apply(self, delta: DataFrame, n_rows: int, upto: int, base: dict | None) -> dict:
+        """Merge the statistics of a batch into version ``base`` (None: into nothing) and commit."""
         read = self.spark.read
         newest, new = self.last(), uuid.uuid4().hex
-        delta = contributions(*batch).persist(StorageLevel.MEMORY_AND_DISK)
         stats = delta
         if base:
             old = read.schema(STATS_SCHEMA).parquet(f"{self.store}/stats/{base['id']}")
@@ -132,7 +161,7 @@ class IncrementalCoreMatrix:
         stats = read.schema(STATS_SCHEMA).parquet(f"{self.store}/stats/{new}")
         domain = discover_domain(stats.where(F.col("metric") == "qe_i15"), F.col("key"))
         if base and domain == base["domain"]:
-            changed = delta.select(KEY).distinct()
+            changed = bounded_broadcast(delta.select(KEY).distinct())
             fresh = matrix_from_stats(stats.join(changed, KEY, "left_semi"), domain)
             kept = (read.schema(MATRIX_SCHEMA).parquet(f"{self.store}/matrix/{base['id']}")
                     .join(changed, KEY, "left_anti"))
@@ -140,7 +169,6 @@ class IncrementalCoreMatrix:
         else:
             matrix = matrix_from_stats(stats, domain)
         matrix.write.parquet(f"{self.store}/matrix/{new}")
-        delta.unpersist()
         marker = {"version": newest["version"] + 1 if newest else 0, "id": new, "upto": upto,
                   "n_rows": n_rows + (base["n_rows"] if base else 0), "domain": domain}
         (self.spark.createDataFrame([marker], MARKER_SCHEMA).coalesce(1)
@@ -155,17 +183,16 @@ def run_incremental(spark: SparkSession, data_dir: str, store_dir: str, days: in
     tables = [read_table(spark, data_dir, t) for t in TABLES]
     times = reduce(DataFrame.unionByName, [t.select("loaded_at") for t in tables])
     base = store.last()
-    if base and _loaded(times, None, base["upto"]).count() != base["n_rows"]:
+    loads = rows_by_day(times, base["upto"] if base else None)
+    if base and sum(r["n_rows"] for r in loads if r["applied"]) != base["n_rows"]:
         base = None
-    done = 0
-    while max_batches is None or done < max_batches:
-        after = base["upto"] if base else None
-        micros = F.unix_micros("loaded_at")
-        first, last = _loaded(times, after).agg(F.min(micros), F.max(micros)).first()
-        if first is None:
-            break
-        upto = min(last, first + days * DAY_MICROS)
-        n_rows = _loaded(times, after, upto).count()
-        base = store.apply([_loaded(t, after, upto) for t in tables], n_rows, upto, base)
-        done += 1
+    batches = split_batches([r for r in loads if not (base and r["applied"])], days)[:max_batches]
+    if batches:
+        after, upto = base["upto"] if base else None, batches[-1][0]
+        ends = [F.timestamp_micros(F.lit(end)) for end, _ in batches[:-1]]
+        batch = sum([(F.col("loaded_at") > end).cast("int") for end in ends], F.lit(0))
+        pending = [_loaded(t, after, upto).withColumn("batch", batch) for t in tables]
+        deltas = store.save_batches(contributions(*pending))
+        for i, (end, n_rows) in enumerate(batches):
+            base = store.apply(deltas.where(F.col("batch") == i).drop("batch"), n_rows, end, base)
     return store.current()

@@ -5,8 +5,8 @@ import shutil
 from pyspark.sql import functions as F
 
 from cohortlens.plans.features import course_features_core, course_score_means
-from cohortlens.sources.tables import read_table
-from cohortlens.streaming import jobs
+from cohortlens.sources.tables import SCHEMAS, read_table
+from cohortlens.streaming import incremental, jobs
 from cohortlens.streaming.incremental import TABLES, run_incremental
 
 
@@ -78,6 +78,52 @@ def test_incremental_matrix_follows_tables_that_grow(spark, mid_dir, tmp_path):
         _assert_current(spark, str(tmp_path), str(tmp_path / "store"))
 
 
+def test_all_batches_of_a_run_come_from_one_scan_of_each_table(spark, mid_dir, tmp_path, monkeypatch):
+    plans, read = [], []
+
+    def apply(store, delta, *args):
+        read.extend(delta.inputFiles())
+        return merge(store, delta, *args)
+
+    def planned(*tables):
+        out = contributions(*tables)
+        plans.append(out._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    contributions = incremental.contributions
+    monkeypatch.setattr(incremental, "contributions", planned)
+    merge = incremental.IncrementalCoreMatrix.apply
+    monkeypatch.setattr(incremental.IncrementalCoreMatrix, "apply", apply)
+    run_incremental(spark, mid_dir, str(tmp_path / "store")).count()
+    versions = spark.read.schema(incremental.MARKER_SCHEMA).json(f"{tmp_path}/store/progress").orderBy("version").collect()
+    assert len(versions) > 3
+    assert [p.count("FileScan parquet") for p in plans] == [len(TABLES)]
+    assert read and all("/store/batches/" in f for f in read)
+    times = [r[0] for t in TABLES for r in read_table(spark, mid_dir, t).select(F.unix_micros("loaded_at")).collect()]
+    assert [v["n_rows"] for v in versions] == [sum(t <= v["upto"] for t in times) for v in versions]
+
+
+def test_incremental_matrix_of_odd_rows(spark, tmp_path):
+    # made-up answers: missing keys and texts, unreadable and off-scale values, repeated respondents
+    day = [f"2022-0{m}-15 12:00:00" for m in (1, 2, 2, 4, 6)]
+    courses = [1, 1, None, 2, 1]
+    values = {"exam_scores": {"nt_ger": ["50.5", "0", "70", " 40 ", None]},
+              "perception_answers": {"qe_i63": ["5", "x", "4", "3", "2"], "qe_i57": ["4", "4", "4", "2", "8"]},
+              "admission_answers": {"qe_i15": ["a ", None, "A", "", "A"]},
+              "study_answers": {"qe_i23": ["A", "b", "C", "E", "?"]}}
+    for t in TABLES:
+        rows = [{"resp_id": i // 2, "co_curso": courses[i], "loaded_at": day[i]} | {c: v[i] for c, v in values[t].items()}
+                for i in range(5)]
+        found = spark.createDataFrame(rows, "resp_id long, co_curso long, loaded_at string, " + ", ".join(f"{c} string" for c in values[t]))
+        found = found.union(found.where("resp_id = 0"))
+        found.select(*[(F.col(f.name) if f.name in found.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in SCHEMAS[t].fields]).write.parquet(f"{tmp_path}/{t}.parquet")
+    _assert_current(spark, str(tmp_path), str(tmp_path / "store"))
+    for t in TABLES:
+        read_table(spark, str(tmp_path), t).limit(0).write.parquet(f"{tmp_path}/empty/{t}.parquet")
+    assert run_incremental(spark, f"{tmp_path}/empty", str(tmp_path / "none")).count() == 0
+
+
 def test_streams_read_every_row_of_a_table_stored_as_parts(spark, mid_dir, tmp_path):
     exam = read_table(spark, mid_dir, "exam_scores")
     late = F.col("loaded_at") >= "2022-03-01"
